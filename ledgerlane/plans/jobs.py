@@ -20,7 +20,7 @@ from ledgerlane.operators import checks, clean, dashboard, upsert, views
 from ledgerlane.plans import loads, publish
 from ledgerlane.schema import FACT_COLUMNS, FEED_COLUMNS
 from ledgerlane.session import scratch_path
-from ledgerlane.sources import tables
+from ledgerlane.sources import csv_text, tables
 
 log = logging.getLogger(__name__)
 
@@ -292,3 +292,53 @@ def partitioned_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tables.read_table(spark, data_dir, "feed_files").filter(F.col("file_kind") == "daily")
     return loads.replay_file_loads(tables.read_feed(spark, data_dir), files, _fact(spark, data_dir))
+
+
+# Backfill CSV text and whole-history loads.
+
+
+def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, "feed_text_lines")
+
+
+def _files(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    files = tables.read_table(spark, data_dir, "feed_files")
+    return files if kind is None else files.filter(F.col("file_kind") == kind)
+
+
+def csv_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = csv_text.parsed_records(_text_lines(spark, data_dir))
+    counts = records.agg(F.count_if(F.col("reason").isNotNull()).alias("n")).first()
+    log.info("csv ingest: %s records quarantined", counts["n"])
+    return csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+
+
+def csv_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_text.csv_text_quarantine(_text_lines(spark, data_dir))
+
+
+def raw_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_text.raw_line_count(_text_lines(spark, data_dir))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint violations of the cleaned backfill records (bad dates left as NULL)."""
+    records = csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+    candidate = clean.clean_lines(tables.with_feed_order(records, _files(spark, data_dir, "backfill")))
+    return checks.check_constraints(candidate)
+
+
+def backfill_csv_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
+    root = scratch_path(spark, "sales_fact")
+    records = csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+    loads.backfill_csv_load(records, _files(spark, data_dir, "backfill"), _fact(spark, data_dir), root, ts or _now())
+    return publish.read_current(spark, root).select(*FACT_COLUMNS)
+
+
+def full_history_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
+    root = scratch_path(spark, "sales_fact")
+    records = csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+    loads.full_history_load(
+        tables.read_feed(spark, data_dir), records, _files(spark, data_dir), _fact(spark, data_dir), root, ts or _now()
+    )
+    return publish.read_current(spark, root).select(*FACT_COLUMNS)
