@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.operators import checks, clean, dashboard, upsert, views
-from ledgerlane.plans import loads, publish
+from ledgerlane.plans import catalog, loads, publish
 from ledgerlane.schema import FACT_COLUMNS, FEED_COLUMNS
 from ledgerlane.session import scratch_path
-from ledgerlane.sources import csv_text, tables
+from ledgerlane.sources import csv_files, csv_text, tables
 
 log = logging.getLogger(__name__)
 
@@ -342,3 +342,13 @@ def full_history_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None
         tables.read_feed(spark, data_dir), records, _files(spark, data_dir), _fact(spark, data_dir), root, ts or _now()
     )
     return publish.read_current(spark, root).select(*FACT_COLUMNS)
+
+
+def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned rows as CSV and return them read back with the fact schema."""
+    path = csv_files.csv_export(clean_sales(spark, data_dir), scratch_path(spark, "clean_export"))
+    return csv_files.read_export(spark, path)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.register_views(spark, _fact(spark, data_dir))
