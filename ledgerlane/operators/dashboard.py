@@ -192,10 +192,13 @@ def dataset_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_kpi_distincts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_kpi_distincts(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct orders, customers and products from HyperLogLog++ sketches.
 
     The sketches merge map-side, so only one small sketch per task is shuffled.
+    A relative standard deviation of 0.02 (4,096 registers) keeps estimates
+    well within 5%; a smaller one makes each sketch thousands of buffer fields
+    wide and the aggregate several times slower.
     """
     return fact.agg(
         F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"),
@@ -204,13 +207,14 @@ def approx_kpi_distincts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_monthly_customers(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_monthly_customers(fact: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Estimated distinct customers per month, exact for small months.
 
     Every month gets a HyperLogLog++ estimate. Months whose estimate is below
     ``exact_below`` are recounted exactly (distinct (month, customer) pairs),
-    because a sketch may be off by one or two on a few dozen values; a large
-    month keeps its estimate, which is within a few percent.
+    because a sketch may be off by one or two on a hundred values; a month of
+    100 customers is estimated far below 200, so every such month is
+    recounted. A large month keeps its estimate, which is within a few percent.
     """
     month = V.month_start().alias("month")
     estimates = fact.groupBy(month).agg(

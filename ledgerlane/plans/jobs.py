@@ -306,11 +306,25 @@ def _files(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataF
     return files if kind is None else files.filter(F.col("file_kind") == kind)
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill records parsed once and written to the checkpoint folder.
+
+    Record assembly needs two running sums and a grouping per record; staging
+    its result lets the ingest, the quarantine and the load read it as a plain
+    table instead of parsing the text again.
+    """
+    records = loads.stage(csv_text.parsed_records(_text_lines(spark, data_dir)), "backfill-records")
+    quarantined = records.filter(F.col("reason").isNotNull()).count()
+    log.info("csv ingest: %s records quarantined", quarantined)
+    return records
+
+
+def _well_formed(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("reason").isNull()).select(*FEED_COLUMNS)
+
+
 def csv_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = csv_text.parsed_records(_text_lines(spark, data_dir))
-    counts = records.agg(F.count_if(F.col("reason").isNotNull()).alias("n")).first()
-    log.info("csv ingest: %s records quarantined", counts["n"])
-    return csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+    return _well_formed(_records(spark, data_dir))
 
 
 def csv_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,16 +342,26 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_constraints(candidate)
 
 
+def backfill_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything a backfill load leaves out: malformed records and records with bad dates."""
+    records = _records(spark, data_dir)
+    _, bad_dates = loads.date_quarantine(_well_formed(records).join(
+        records.select("file_name", "line_no", "raw_text"), ["file_name", "line_no"]))
+    return records.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "raw_text", "reason").unionByName(
+        bad_dates.select("file_name", "line_no", "raw_text", F.lit("date").alias("reason"))
+    )
+
+
 def backfill_csv_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
     root = scratch_path(spark, "sales_fact")
-    records = csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+    records = _well_formed(_records(spark, data_dir))
     loads.backfill_csv_load(records, _files(spark, data_dir, "backfill"), _fact(spark, data_dir), root, ts or _now())
     return publish.read_current(spark, root).select(*FACT_COLUMNS)
 
 
 def full_history_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
     root = scratch_path(spark, "sales_fact")
-    records = csv_text.csv_text_ingest(_text_lines(spark, data_dir))
+    records = _well_formed(_records(spark, data_dir))
     loads.full_history_load(
         tables.read_feed(spark, data_dir), records, _files(spark, data_dir), _fact(spark, data_dir), root, ts or _now()
     )

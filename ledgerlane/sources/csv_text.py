@@ -9,7 +9,8 @@ so record boundaries follow from a running count of quote characters.
 Running counts over a file are computed in two phases so that no task ever
 holds a whole file: lines are cut into fixed-size blocks, block totals are
 accumulated per file (one small row per block), and each line adds the sum
-within its own block. Records then group a handful of lines each. Fields are
+within its own block. Only the rare lines with unbalanced quotes go through
+this; records group a handful of lines each. Fields are
 split with a regular expression and bound to the names of the file's header,
 whatever their order. Malformed records are kept aside with a reason instead
 of failing the load.
@@ -50,33 +51,61 @@ def running_sum(df: DataFrame, value: str, out: str, group: str = "file_name", o
 def physical_records(text_lines: DataFrame) -> DataFrame:
     """One row per record: file_name, first line_no, raw_text (lines joined by '\\n').
 
-    Trailing carriage returns are dropped. Blank lines outside quotes are
-    records of their own with empty text (callers skip them).
+    Only lines with an odd number of quote characters can open or close a
+    multi-line record, and they are rare: they are ranked within their file
+    (the k-th such line opens a record when k is even and closes it when k is
+    odd), each open/close pair becomes a short interval of line numbers, and
+    only the lines of those intervals are grouped into records. Every other
+    line is a record by itself and passes through without a shuffle of the
+    text. A record left open runs to the file's last line. Trailing carriage
+    returns are dropped; blank lines outside quotes are records with empty
+    text (callers skip them).
     """
     lines = text_lines.select(
         "file_name",
         "line_no",
         F.regexp_replace("line", "\r$", "").alias("line"),
-    ).withColumn("_odd", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2)
-    with_parity = running_sum(lines, "_odd", "_quotes_before")
-    starts = with_parity.withColumn("_start", F.when(F.col("_quotes_before") % 2 == 0, 1).otherwise(0))
-    numbered = running_sum(starts, "_start", "_starts_before").withColumn(
-        "_record", F.col("_starts_before") + F.col("_start")
     )
+    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    odd = lines.filter(quotes % 2 == 1).select("file_name", "line_no", F.lit(1).alias("_one"))
+    ranked = running_sum(odd, "_one", "_k")
+    opens = ranked.filter(F.col("_k") % 2 == 0).select("file_name", F.col("line_no").alias("_open"), "_k")
+    closes = ranked.filter(F.col("_k") % 2 == 1).select(
+        "file_name", F.col("line_no").alias("_close"), (F.col("_k") - 1).alias("_k")
+    )
+    last = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
+    intervals = (
+        opens.join(closes, ["file_name", "_k"], "left")
+        .join(last, "file_name")
+        .select("file_name", "_open", F.coalesce("_close", "_last").alias("_close"))
+    )
+    members = intervals.select(
+        "file_name", "_open", F.explode(F.sequence("_open", "_close")).alias("line_no")
+    )
+    tagged = lines.join(members, ["file_name", "line_no"], "left")
+    singles = tagged.filter(F.col("_open").isNull()).select("file_name", "line_no", F.col("line").alias("raw_text"))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return numbered.groupBy("file_name", "_record").agg(
-        F.min("line_no").alias("line_no"),
-        F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("raw_text"),
-    ).drop("_record")
+    multis = (
+        tagged.filter(F.col("_open").isNotNull())
+        .groupBy("file_name", "_open")
+        .agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("raw_text"))
+        .select("file_name", F.col("_open").alias("line_no"), "raw_text")
+    )
+    return singles.unionByName(multis)
 
 
 def split_fields(text: Column) -> Column:
-    """RFC 4180 fields of one record, unquoted, as an array of strings."""
+    """RFC 4180 fields of one record, unquoted, as an array of strings.
+
+    A record without any quote character is a plain comma split; only records
+    that hold quotes go through the field pattern and unquoting.
+    """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
-    return F.transform(
+    quoted = F.transform(
         tokens,
         lambda t: F.when(t.rlike(QUOTED), F.regexp_replace(F.regexp_extract(t, QUOTED, 1), '""', '"')).otherwise(t),
     )
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(quoted)
 
 
 def parsed_records(text_lines: DataFrame) -> DataFrame:
@@ -86,18 +115,26 @@ def parsed_records(text_lines: DataFrame) -> DataFrame:
     the 21 feed columns typed as in the daily feed (NULL where malformed).
     """
     records = physical_records(text_lines)
-    headers = records.filter(F.col("line_no") == 1).select(
-        "file_name", split_fields(F.col("raw_text")).alias("_header")
+    headers = text_lines.filter(F.col("line_no") == 1).select(
+        "file_name", split_fields(F.regexp_replace("line", "\r$", "")).alias("_header")
     )
     data = records.filter((F.col("line_no") > 1) & (F.col("raw_text") != "")).withColumn(
         "_fields", split_fields(F.col("raw_text"))
     )
-    bound = data.join(headers, "file_name", "left")
+    joined = data.join(headers, "file_name", "left")
     same_count = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
-    by_name = F.when(same_count, F.map_from_arrays("_header", "_fields"))
+    # Position of each named field in the file's header, computed once per
+    # record; values are then taken by index.
+    positions = [
+        F.array_position("_header", F.lit(h)).cast("int").alias(f"_p{i}") for i, h in enumerate(HEADER_TO_COLUMN)
+    ]
+    bound = joined.select("file_name", "line_no", "raw_text", "_fields", same_count.alias("_same"), *positions)
+    index = {h: i for i, h in enumerate(HEADER_TO_COLUMN)}
+    same_count = F.col("_same")
 
     def field(header: str) -> Column:
-        value = F.element_at(by_name, F.lit(header))
+        pos = F.col(f"_p{index[header]}")
+        value = F.when(same_count & (pos > 0), F.element_at(F.col("_fields"), pos))
         return F.when(value != "", value)
 
     row_id, quantity = field("Row ID"), field("Quantity")
