@@ -20,12 +20,23 @@ POSTAL_PLACEHOLDERS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "No
 # leading point such as ".2". No exponent, no suffix, no NaN or Infinity.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Accepted date layouts (after trimming), each optionally followed by a time of
-# day that is dropped: M/D/YYYY (D/M/YYYY when the first number exceeds 12) and
-# YYYY-M-D.
-_TIME = r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
-SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
+# Accepted date layouts, tried in this order on the trimmed text: month first,
+# then day first (which only succeeds when the first number exceeds 12, since
+# a month-first failure with a first number of 12 or less means the second
+# number is above 28), then ISO; each optionally followed by a time of day
+# that is dropped. Spark's parser requires the whole text to match, a
+# four-digit year and a valid time.
+DATE_LAYOUTS = [
+    "M/d/yyyy",
+    "M/d/yyyy H:mm",
+    "M/d/yyyy H:mm:ss",
+    "d/M/yyyy",
+    "d/M/yyyy H:mm",
+    "d/M/yyyy H:mm:ss",
+    "yyyy-M-d",
+    "yyyy-M-d H:mm",
+    "yyyy-M-d H:mm:ss",
+]
 
 
 def _col(c) -> Column:
@@ -62,25 +73,10 @@ def parse_mixed_date(c) -> Column:
     """Date text in one of the accepted layouts as a date; NULL otherwise.
 
     A slash date is month first unless its first number exceeds 12. Impossible
-    dates such as 2/30/2023 give NULL.
+    dates such as 2/30/2023, two-digit years and other text give NULL.
     """
     text = F.trim(_col(c))
-    a = F.regexp_extract(text, SLASH_DATE, 1).try_cast("int")
-    b = F.regexp_extract(text, SLASH_DATE, 2).try_cast("int")
-    slash_year = F.regexp_extract(text, SLASH_DATE, 3)
-    month = F.when(a > 12, b).otherwise(a)
-    day = F.when(a > 12, a).otherwise(b)
-    slash = F.try_to_date(F.concat_ws("-", slash_year, month.cast("string"), day.cast("string")), "yyyy-M-d")
-    iso = F.try_to_date(
-        F.concat_ws(
-            "-",
-            F.regexp_extract(text, ISO_DATE, 1),
-            F.regexp_extract(text, ISO_DATE, 2),
-            F.regexp_extract(text, ISO_DATE, 3),
-        ),
-        "yyyy-M-d",
-    )
-    return F.when(text.rlike(SLASH_DATE), slash).when(text.rlike(ISO_DATE), iso)
+    return F.coalesce(*[F.try_to_date(text, layout) for layout in DATE_LAYOUTS])
 
 
 def is_zero(c) -> Column:

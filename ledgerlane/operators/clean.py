@@ -90,9 +90,12 @@ def clean_lines(feed: DataFrame) -> DataFrame:
     """Rules 1-7, keeping money as rounded doubles and the line's origin columns.
 
     This is the candidate that constraint checks read: a value that will not
-    fit the fact table's decimals is still visible here.
+    fit the fact table's decimals is still visible here. The exchange on
+    ``row_id`` that rule 6 needs is placed before the row rules, so they run in
+    as many tasks as the shuffle has partitions however few input splits the
+    feed has, and the window reuses that partitioning without a second exchange.
     """
-    return prepare_lines(feed).transform(dedup_keep_last).transform(round_measures)
+    return prepare_lines(feed.repartition(KEY)).transform(dedup_keep_last).transform(round_measures)
 
 
 def conform_schema(df: DataFrame) -> DataFrame:

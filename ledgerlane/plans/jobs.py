@@ -262,9 +262,7 @@ def report_unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the merged table: raises at the first failed check, else its five rows."""
-    merged = loads.stage(loads.merged_before_cast(
-        _fact(spark, data_dir), clean.clean_lines(_ordered_feed(spark, data_dir)), _now()
-    ), "merge")
+    merged = _merged(spark, data_dir)
     rows = checks.validate_load(merged, _cleaned_count(spark, data_dir))
     return spark.createDataFrame(rows, checks.validation_report(merged, 0).schema)
 
