@@ -9,7 +9,8 @@ the last one is zero/zero, and it precedes rounding, so 0.00004 is kept.
 The only shuffle is the one on ``row_id`` for rule 6. It is a ranked window
 with a limit of one per key, which Spark runs as a partial limit before the
 exchange and a final one after it, so a key repeated many times sends at most
-one row per map task.
+one row per map task. Rules 1-4 are per-row transforms that affect neither
+filtering nor order, so the full cleaning step applies them after the window.
 """
 
 from __future__ import annotations
@@ -75,27 +76,36 @@ def round_measures(df: DataFrame, scales=None) -> DataFrame:
     return df
 
 
-def prepare_lines(feed: DataFrame) -> DataFrame:
-    """Rules 1-5 on raw feed lines (row-local, no shuffle)."""
+def row_rules(df: DataFrame) -> DataFrame:
+    """Rules 1-4: per-row column transforms (names, postal codes, discount, dates)."""
     return (
-        feed.transform(strip_customer_names)
+        df.transform(strip_customer_names)
         .transform(normalize_postal_code)
         .transform(coerce_discount)
         .transform(parse_mixed_dates)
-        .transform(drop_zero_rows)
     )
 
 
+def prepare_lines(feed: DataFrame) -> DataFrame:
+    """Rules 1-5 on raw feed lines (row-local, no shuffle)."""
+    return row_rules(feed).transform(drop_zero_rows)
+
+
 def clean_lines(feed: DataFrame) -> DataFrame:
     """Rules 1-7, keeping money as rounded doubles and the line's origin columns.
 
     This is the candidate that constraint checks read: a value that will not
-    fit the fact table's decimals is still visible here. The exchange on
-    ``row_id`` that rule 6 needs is placed before the row rules, so they run in
-    as many tasks as the shuffle has partitions however few input splits the
-    feed has, and the window reuses that partitioning without a second exchange.
+    fit the fact table's decimals is still visible here.
+
+    Rules 1-4 only transform columns of a row; they decide neither which lines
+    are dropped (rule 5 reads sales and profit) nor which line wins (rule 6
+    reads the delivery position). They are therefore applied after the
+    keep-last window: the map side does only the numeric zero test and the
+    partial top-1 per key, and the text rules run once per surviving row in the
+    post-shuffle tasks, whose number does not depend on how the feed is split.
     """
-    return prepare_lines(feed.repartition(KEY)).transform(dedup_keep_last).transform(round_measures)
+    kept = dedup_keep_last(drop_zero_rows(feed))
+    return row_rules(kept).transform(round_measures)
 
 
 def conform_schema(df: DataFrame) -> DataFrame:
