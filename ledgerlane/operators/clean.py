@@ -91,7 +91,7 @@ def prepare_lines(feed: DataFrame) -> DataFrame:
     return row_rules(feed).transform(drop_zero_rows)
 
 
-def clean_lines(feed: DataFrame) -> DataFrame:
+def clean_lines(feed: DataFrame, order=tuple(ORDER_COLUMNS)) -> DataFrame:
     """Rules 1-7, keeping money as rounded doubles and the line's origin columns.
 
     This is the candidate that constraint checks read: a value that will not
@@ -104,7 +104,7 @@ def clean_lines(feed: DataFrame) -> DataFrame:
     partial top-1 per key, and the text rules run once per surviving row in the
     post-shuffle tasks, whose number does not depend on how the feed is split.
     """
-    kept = dedup_keep_last(drop_zero_rows(feed))
+    kept = dedup_keep_last(drop_zero_rows(feed), order=tuple(order))
     return row_rules(kept).transform(round_measures)
 
 
