@@ -1,15 +1,17 @@
 """Delivering the cleaned rows into a relational warehouse table over JDBC.
 
-The rows are written in parallel into a staging table (5,000-row batches per
-task), then one set-based merge statement moves them into the keyed table in
-a single transaction on the database, so a failure leaves the table as it
-was. Finally the table is read back. The merge text is PostgreSQL's
+The rows are written in parallel into a staging table made for this run
+(5,000-row batches per task), then one set-based merge statement moves them
+into the keyed table and the staging table is dropped, in a single
+transaction on the database, so a failure leaves the table as it was.
+Finally the table is read back. The merge text is PostgreSQL's
 ``INSERT ... ON CONFLICT``; other databases need their own statement.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +50,7 @@ def jdbc_upsert(source: DataFrame, url: str, table: str, ts: dt.datetime, props:
     """Merge stamped source rows into ``table`` by key and return the table read back."""
     spark = source.sparkSession
     props = dict(props or {})
-    staging = f"{table}_staging"
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     stamped = source.withColumn("loaded_at", F.lit(ts).cast("timestamp_ntz")).select(*FACT_COLUMNS)
     (
         stamped.write.format("jdbc")
@@ -56,8 +58,8 @@ def jdbc_upsert(source: DataFrame, url: str, table: str, ts: dt.datetime, props:
         .option("dbtable", staging)
         .option("batchsize", BATCH_ROWS)
         .options(**props)
-        .mode("overwrite")
+        .mode("errorifexists")
         .save()
     )
-    _execute_in_transaction(spark, url, props, [merge_statement(table, staging)])
+    _execute_in_transaction(spark, url, props, [merge_statement(table, staging), f"DROP TABLE {staging}"])
     return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props).load()
