@@ -167,3 +167,18 @@ def test_published_table_has_fact_columns(spark, small_dir):
     root = scratch_path(spark, "fact")
     loads.batch_sales_load(tables.read_ordered_feed(spark, small_dir), fact_of(spark, small_dir), root, T1)
     assert publish.read_current(spark, root).columns == FACT_COLUMNS
+
+
+def test_half_written_version_is_left_alone(spark, small_dir):
+    root = scratch_path(spark, "fact")
+    fact = fact_of(spark, small_dir)
+    half = publish.version_path(root, "00000001")
+    # A folder without a completion marker stands for a write that stopped half-way.
+    fact.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    assert publish.current_version(spark, root) is None
+    path = publish.publish_snapshot(fact, root, "00000001")
+    assert path.endswith("version=00000001~1")
+    assert publish.current_version(spark, root) == "00000001~1"
+    assert spark.read.parquet(half).count() == 3
+    assert publish.publish_snapshot(fact, root, "00000001").endswith("version=00000001~1")
+    assert publish.read_current(spark, root).count() == fact.count()
