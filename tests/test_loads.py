@@ -182,3 +182,23 @@ def test_half_written_version_is_left_alone(spark, small_dir):
     assert spark.read.parquet(half).count() == 3
     assert publish.publish_snapshot(fact, root, "00000001").endswith("version=00000001~1")
     assert publish.read_current(spark, root).count() == fact.count()
+
+
+def test_replay_matches_file_by_file_loads(spark, small_dir):
+    files = tables.read_table(spark, small_dir, "feed_files").filter("file_kind = 'daily'")
+    order = [r["file_name"] for r in tables.first_arrivals(files).orderBy("_arrived_at", "_arrival_id", "file_name").collect()]
+    table = fact_of(spark, small_dir)
+    feed = tables.read_ordered_feed(spark, small_dir)
+    expected = []
+    for step, name in enumerate(order, start=1):
+        one = feed.filter(F.col("file_name") == name)
+        cleaned = clean.clean_sales(one)
+        keys = {r["row_id"] for r in cleaned.select("row_id").collect()}
+        present = {r["row_id"] for r in table.select("row_id").collect()}
+        # The brute force keeps each small intermediate table as plain rows.
+        table = spark.createDataFrame(loads.merged_table(table, one, T1).collect(), table.schema)
+        expected.append((step, name, len(keys), len(keys - present), len(keys & present), table.count(),
+                         table.agg(F.sum("sales")).first()[0]))
+    got = loads.replay_file_loads(tables.read_feed(spark, small_dir), files, fact_of(spark, small_dir)).collect()
+    assert [(r["step"], r["file_name"], r["cleaned_count"], r["inserted"], r["updated"], r["table_rows"], r["total_sales"])
+            for r in got] == expected
