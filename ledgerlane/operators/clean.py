@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import cleaning as C
-from ledgerlane.schema import DATA_COLUMNS, FACT_TYPES, FEED_COLUMNS, KEY
+from ledgerlane.schema import DATA_COLUMNS, FACT_TYPES, KEY
 from ledgerlane.sources.tables import ORDER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -161,10 +161,6 @@ def log_report(report_row) -> None:
     )
 
 
-def raw_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FEED_COLUMNS)
-
-
 def raw_feed_quality(feed: DataFrame) -> DataFrame:
     """Defect profile of the raw feed before cleaning, over every row, in one pass."""
     discount = F.col("discount")
