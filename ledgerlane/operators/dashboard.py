@@ -81,11 +81,10 @@ def revenue_by_segment(fact: DataFrame) -> DataFrame:
     per_segment = fact.groupBy("segment").agg(M.revenue().alias("total_revenue"))
     everything = Window.partitionBy()
     total = F.sum("total_revenue").over(everything)
-    return per_segment.select(
-        "segment",
-        "total_revenue",
-        F.try_divide(F.col("total_revenue"), total).cast("double").alias("revenue_share"),
-    ).orderBy(F.desc("total_revenue"), "segment")
+    share = F.when(total != 0, F.col("total_revenue").cast("double") / total.cast("double"))
+    return per_segment.select("segment", "total_revenue", share.alias("revenue_share")).orderBy(
+        F.desc("total_revenue"), "segment"
+    )
 
 
 def top_n_customers(fact: DataFrame, n: int = 10) -> DataFrame:
