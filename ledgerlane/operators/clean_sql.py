@@ -21,6 +21,17 @@ def _half_even(expr: str, places: int) -> str:
     return f"round_even(CAST({expr} AS DOUBLE) * {scale}, 0) / {scale}"
 
 
+# Leading or trailing whitespace as Python's str.strip() sees it: the Unicode
+# separators (\p{Z}) plus tab, line feed, vertical tab, form feed, carriage
+# return, U+001C..U+001F and U+0085.
+EDGE_WHITESPACE = r"^[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]+$"
+
+STRIP_CUSTOMER_NAMES_SQL = f"""
+SELECT DISTINCT file_name, line_no, row_id,
+       regexp_replace(customer_name, '{EDGE_WHITESPACE}', '', 'g') AS customer_name
+FROM order_lines_feed
+"""
+
 NORMALIZE_POSTAL_CODE_SQL = f"""
 SELECT DISTINCT file_name, line_no, row_id,
        CASE WHEN postal_code IS NULL OR postal_code IN {PLACEHOLDERS} THEN NULL ELSE postal_code END AS postal_code
@@ -71,6 +82,7 @@ FROM c
 """
 
 CLEAN_SQL = {
+    "strip_customer_names": STRIP_CUSTOMER_NAMES_SQL,
     "normalize_postal_code": NORMALIZE_POSTAL_CODE_SQL,
     "coerce_discount": COERCE_DISCOUNT_SQL,
     "drop_zero_rows": DROP_ZERO_ROWS_SQL,
