@@ -98,12 +98,15 @@ def test_batch_load_publishes_and_failed_load_keeps_old_version(spark, small_dir
     with pytest.raises(checks.LoadValidationError):
         loads.batch_sales_load(broken, target, root, T2)
     assert publish.current_version(spark, root) == loads.version_of(T1)
+    failed = publish.version_path(root, loads.version_of(T2))
+    assert publish.path_exists(spark, failed) and not publish.path_exists(spark, f"{failed}/{publish.PUBLISHED}")
     again = loads.batch_sales_load(feed, target, root, T2)
-    assert publish.current_version(spark, root) == loads.version_of(T2)
+    assert publish.current_version(spark, root) == loads.version_of(T2) + "~1"
     a = publish.read_current(spark, root).select(*DATA_COLUMNS)
     b = published.select(*DATA_COLUMNS)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert again.path.endswith(loads.version_of(T2))
+    assert again.path.endswith(loads.version_of(T2) + "~1")
+    assert loads.batch_sales_load(feed, target, root, T2).path == again.path
 
 
 def test_replay_matches_final_batch_load(spark, small_dir):
@@ -173,8 +176,8 @@ def test_half_written_version_is_left_alone(spark, small_dir):
     root = scratch_path(spark, "fact")
     fact = fact_of(spark, small_dir)
     half = publish.version_path(root, "00000001")
-    # A folder without a completion marker stands for a write that stopped half-way.
-    fact.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    # A folder without the publish marker stands for a write that stopped half-way.
+    fact.limit(3).write.parquet(half)
     assert publish.current_version(spark, root) is None
     path = publish.publish_snapshot(fact, root, "00000001")
     assert path.endswith("version=00000001~1")
