@@ -222,3 +222,20 @@ def test_raw_feed_quality_counts(spark, small_dir):
         int((zs & zp).sum()), int((zs & ~zp).sum()), int((zp & ~zs).sum()))
     bad = pdf["order_date"].map(py_date).isna() | pdf["ship_date"].map(py_date).isna()
     assert got["bad_dates"] == int(bad.sum())
+
+
+def test_hot_key_keeps_only_its_latest_line(spark):
+    # Made-up feed: key 7 holds a third of all lines, spread over every file.
+    rows, arrivals = [], []
+    for f in range(30):
+        arrivals.append((f + 1, f"f{f:02d}.csv", dt.datetime(2024, 1, 1) + dt.timedelta(hours=f)))
+        for i in range(30):
+            key = 7 if i % 3 == 0 else 1000 + f * 30 + i
+            rows.append({"file_name": f"f{f:02d}.csv", "row_id": key, "quantity": f + 1, "sales": float(i + 1)})
+    lines = feed_rows(spark, rows).repartition(16)
+    files = spark.createDataFrame(arrivals, "arrival_id bigint, file_name string, arrived_at timestamp_ntz")
+    out = clean.clean_sales(tables.with_feed_order(lines, files))
+    got = {r["row_id"]: r for r in out.collect()}
+    assert len(got) == 1 + 30 * 20
+    hot = got[7]
+    assert hot["quantity"] == 30 and hot["sales"] == Decimal("28.0000")
