@@ -1,4 +1,6 @@
+import csv
 import datetime as dt
+import io
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.functions import cleaning as C
 from ledgerlane.operators import upsert, views
+from ledgerlane.sources.csv_text import split_fields
 from test_cleaning import py_date, py_discount
 from test_views import fact_rows
 
@@ -72,3 +75,19 @@ def test_upsert_keys_and_idempotence(spark, target_keys, source_keys):
     assert all(got[k] == 1 for k in target_keys - source_keys)
     twice = upsert.upsert_by_key(once, source, ts)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r1.é')), max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.lists(field_text, min_size=1, max_size=6), min_size=1, max_size=30))
+def test_split_fields_round_trips_python_csv(spark, records):
+    texts = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="", quoting=csv.QUOTE_MINIMAL).writerow(fields)
+        texts.append(buf.getvalue())
+    got = evaluate(spark, texts, split_fields)
+    want = [list(next(csv.reader(io.StringIO(t, newline="")))) if t != "" else [""] for t in texts]
+    assert [list(g) for g in got] == want
