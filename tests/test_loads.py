@@ -205,3 +205,15 @@ def test_replay_matches_file_by_file_loads(spark, small_dir):
     got = loads.replay_file_loads(tables.read_feed(spark, small_dir), files, fact_of(spark, small_dir)).collect()
     assert [(r["step"], r["file_name"], r["cleaned_count"], r["inserted"], r["updated"], r["table_rows"], r["total_sales"])
             for r in got] == expected
+
+
+def test_load_writes_its_run_report(spark, small_dir):
+    root = scratch_path(spark, "fact")
+    result = loads.batch_sales_load(tables.read_ordered_feed(spark, small_dir), fact_of(spark, small_dir), root, T1)
+    folder = f"{root}/_runs/version={loads.version_of(T1)}"
+    report = spark.read.json(f"{folder}/cleaning_report").first()
+    assert report["cleaned_count"] == result.report["cleaned_count"]
+    assert report["initial_count"] == result.report["initial_count"]
+    gate = [r["check"] for r in spark.read.json(f"{folder}/checks").collect()]
+    assert sorted(gate) == sorted(["row_count", "null_order_dates", "positive_revenue", "date_range", "unique_orders"])
+    assert publish.complete_versions(spark, root) == [loads.version_of(T1)]
