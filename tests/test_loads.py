@@ -217,3 +217,10 @@ def test_load_writes_its_run_report(spark, small_dir):
     gate = [r["check"] for r in spark.read.json(f"{folder}/checks").collect()]
     assert sorted(gate) == sorted(["row_count", "null_order_dates", "positive_revenue", "date_range", "unique_orders"])
     assert publish.complete_versions(spark, root) == [loads.version_of(T1)]
+
+
+def test_merge_into_needs_a_merge_capable_table(spark):
+    fact_rows(spark, [{}]).createOrReplaceTempView("plain_fact_view")
+    source = fact_rows(spark, [{"quantity": 3}]).drop("loaded_at")
+    with pytest.raises(Exception, match="MERGE INTO"):
+        upsert.merge_into_table(source, "plain_fact_view", T2)
