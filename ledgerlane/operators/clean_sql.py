@@ -81,6 +81,71 @@ SELECT initial_count, cleaned_count, initial_count - cleaned_count AS removed,
 FROM c
 """
 
+# Accepted date layouts as patterns: M/D/YYYY (D/M/YYYY when the first number
+# exceeds 12) and YYYY-M-D, each optionally followed by H:MM or H:MM:SS.
+TIME_OF_DAY = "( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
+SLASH_DATE = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + TIME_OF_DAY + "$"
+ISO_DATE = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + TIME_OF_DAY + "$"
+
+
+def _date(col: str) -> str:
+    t = f"trim({col})"
+    a, b = f"CAST(regexp_extract({t}, '{SLASH_DATE}', 1) AS INT)", f"CAST(regexp_extract({t}, '{SLASH_DATE}', 2) AS INT)"
+    slash_year = f"CAST(regexp_extract({t}, '{SLASH_DATE}', 3) AS INT)"
+    month, day = f"CASE WHEN {a} > 12 THEN {b} ELSE {a} END", f"CASE WHEN {a} > 12 THEN {a} ELSE {b} END"
+    iso = [f"CAST(regexp_extract({t}, '{ISO_DATE}', {i}) AS INT)" for i in (1, 2, 3)]
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{SLASH_DATE}') "
+        f"THEN try_cast(printf('%04d-%02d-%02d', {slash_year}, {month}, {day}) AS DATE) "
+        f"WHEN regexp_full_match({t}, '{ISO_DATE}') "
+        f"THEN try_cast(printf('%04d-%02d-%02d', {iso[0]}, {iso[1]}, {iso[2]}) AS DATE) END"
+    )
+
+
+CLEAN_SALES_SQL = f"""
+WITH arrivals AS (
+  SELECT file_name, arrived_at, arrival_id,
+         row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, arrival_id) AS n
+  FROM feed_files WHERE file_kind = 'daily'
+), kept AS (
+  SELECT f.*, row_number() OVER (
+           PARTITION BY f.row_id
+           ORDER BY a.arrived_at DESC NULLS LAST, a.arrival_id DESC NULLS LAST, f.line_no DESC) AS r
+  FROM order_lines_feed f LEFT JOIN arrivals a ON a.file_name = f.file_name AND a.n = 1
+  WHERE NOT {ZERO_ZERO}
+)
+SELECT row_id, order_id, {_date("order_date")} AS order_date, {_date("ship_date")} AS ship_date, ship_mode,
+       customer_id, regexp_replace(customer_name, '{EDGE_WHITESPACE}', '', 'g') AS customer_name, segment,
+       country, city, state,
+       CASE WHEN postal_code IS NULL OR postal_code IN {PLACEHOLDERS} THEN NULL ELSE postal_code END AS postal_code,
+       region, product_id, category, sub_category, product_name,
+       try_cast({_half_even("sales", 4)} AS DECIMAL(12,4)) AS sales,
+       quantity,
+       try_cast({_half_even(DISCOUNT, 2)} AS DECIMAL(4,2)) AS discount,
+       try_cast({_half_even("profit", 4)} AS DECIMAL(12,4)) AS profit
+FROM kept WHERE r = 1
+"""
+
+UPSERT_CHANGE_COUNTS_SQL = f"""
+WITH s AS ({CLEAN_SALES_SQL}), t AS (SELECT * FROM stored_orders),
+j AS (
+  SELECT t.row_id IS NOT NULL AS in_t, s.row_id IS NOT NULL AS in_s,
+         {" AND ".join(f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in [
+             "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
+             "country", "city", "state", "postal_code", "region", "product_id", "category", "sub_category",
+             "product_name", "sales", "quantity", "discount", "profit"])} AS same
+  FROM t FULL OUTER JOIN s ON t.row_id = s.row_id
+)
+SELECT CAST(count(*) FILTER (WHERE in_s) AS BIGINT) AS source_rows,
+       CAST(count(*) FILTER (WHERE in_s AND NOT in_t) AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE in_s AND in_t AND NOT same) AS BIGINT) AS updated,
+       CAST(count(*) FILTER (WHERE in_s AND in_t AND same) AS BIGINT) AS unchanged,
+       CAST(count(*) FILTER (WHERE in_t AND NOT in_s) AS BIGINT) AS untouched,
+       CAST(count(*) FILTER (WHERE in_t AND NOT in_s) + count(*) FILTER (WHERE in_s) AS BIGINT) AS result_rows
+FROM j
+"""
+
+
 CLEAN_SQL = {
     "strip_customer_names": STRIP_CUSTOMER_NAMES_SQL,
     "normalize_postal_code": NORMALIZE_POSTAL_CODE_SQL,
@@ -89,4 +154,7 @@ CLEAN_SQL = {
     "round_measures": ROUND_MEASURES_SQL,
     "dedup_keep_last": DEDUP_KEEP_LAST_SQL,
     "cleaning_report": CLEANING_REPORT_SQL,
+    "clean_sales": CLEAN_SALES_SQL,
+    "conform_schema": CLEAN_SALES_SQL,
+    "upsert_change_counts": UPSERT_CHANGE_COUNTS_SQL,
 }
