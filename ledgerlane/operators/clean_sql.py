@@ -146,6 +146,66 @@ FROM j
 """
 
 
+PARSE_MIXED_DATES_SQL = f"""
+SELECT DISTINCT file_name, line_no, row_id, {_date("order_date")} AS order_date, {_date("ship_date")} AS ship_date
+FROM order_lines_feed
+"""
+
+RAW_FEED_QUALITY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(DISTINCT (file_name, line_no)) AS BIGINT) AS distinct_lines,
+       CAST(count(DISTINCT row_id) AS BIGINT) AS distinct_row_ids,
+       CAST(count(*) FILTER (WHERE postal_code IS NULL OR postal_code IN {PLACEHOLDERS}) AS BIGINT) AS missing_postal_codes,
+       CAST(count(*) FILTER (WHERE discount IS NULL OR regexp_full_match(discount, '[ \\t\\n\\x0b\\x0c\\r]*')) AS BIGINT)
+         AS blank_discounts,
+       CAST(count(*) FILTER (WHERE discount IS NOT NULL AND NOT regexp_full_match(discount, '[ \\t\\n\\x0b\\x0c\\r]*')
+                             AND NOT coalesce(regexp_full_match(trim(discount), '{PLAIN_DECIMAL}'), false)) AS BIGINT)
+         AS junk_discounts,
+       CAST(count(*) FILTER (WHERE customer_name <> regexp_replace(customer_name, '{EDGE_WHITESPACE}', '', 'g')) AS BIGINT)
+         AS padded_names,
+       CAST(count(*) FILTER (WHERE {ZERO_ZERO}) AS BIGINT) AS zero_sales_and_profit,
+       CAST(count(*) FILTER (WHERE coalesce(sales = 0 AND NOT isnan(sales), false)
+                             AND NOT coalesce(profit = 0 AND NOT isnan(profit), false)) AS BIGINT) AS zero_sales_only,
+       CAST(count(*) FILTER (WHERE coalesce(profit = 0 AND NOT isnan(profit), false)
+                             AND NOT coalesce(sales = 0 AND NOT isnan(sales), false)) AS BIGINT) AS zero_profit_only,
+       CAST(count(*) FILTER (WHERE {_date("order_date")} IS NULL OR {_date("ship_date")} IS NULL) AS BIGINT) AS bad_dates
+FROM order_lines_feed
+"""
+
+# The table a load would publish, without its load time: stored rows whose key
+# the cleaned feed does not hold, plus every cleaned row.
+_MERGED = f"""
+  s AS ({CLEAN_SALES_SQL}),
+  merged AS (
+    SELECT t.* EXCLUDE (loaded_at) FROM stored_orders t ANTI JOIN s ON t.row_id = s.row_id
+    UNION ALL SELECT * FROM s
+  ),
+  e AS (SELECT cleaned_count FROM ({CLEANING_REPORT_SQL}))
+"""
+
+CHECK_ROW_COUNT_SQL = f"""
+WITH {_MERGED}
+SELECT 'row_count' AS "check", CAST(count(*) AS VARCHAR) AS observed,
+       CAST(any_value(e.cleaned_count) AS VARCHAR) AS expected, count(*) >= any_value(e.cleaned_count) AS passed
+FROM merged, e
+"""
+
+VALIDATE_LOAD_SQL = f"""
+WITH {_MERGED},
+  m AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE order_date IS NULL) AS null_dates,
+           CAST(sum(sales) AS DECIMAL(38,4)) AS total, min(order_date) AS first, max(order_date) AS last,
+           count(DISTINCT order_id) AS orders
+    FROM merged
+  )
+SELECT 'row_count' AS "check", CAST(n AS VARCHAR) AS observed, CAST(cleaned_count AS VARCHAR) AS expected,
+       n >= cleaned_count AS passed FROM m, e
+UNION ALL SELECT 'null_order_dates', CAST(null_dates AS VARCHAR), '0', null_dates = 0 FROM m
+UNION ALL SELECT 'positive_revenue', coalesce(CAST(total AS VARCHAR), ''), '> 0', coalesce(total > 0, false) FROM m
+UNION ALL SELECT 'date_range', strftime(first, '%Y-%m-%d') || ' to ' || strftime(last, '%Y-%m-%d'), '', true FROM m
+UNION ALL SELECT 'unique_orders', CAST(orders AS VARCHAR), '', true FROM m
+"""
+
 CLEAN_SQL = {
     "strip_customer_names": STRIP_CUSTOMER_NAMES_SQL,
     "normalize_postal_code": NORMALIZE_POSTAL_CODE_SQL,
@@ -157,4 +217,8 @@ CLEAN_SQL = {
     "clean_sales": CLEAN_SALES_SQL,
     "conform_schema": CLEAN_SALES_SQL,
     "upsert_change_counts": UPSERT_CHANGE_COUNTS_SQL,
+    "parse_mixed_dates": PARSE_MIXED_DATES_SQL,
+    "raw_feed_quality": RAW_FEED_QUALITY_SQL,
+    "check_row_count": CHECK_ROW_COUNT_SQL,
+    "validate_load": VALIDATE_LOAD_SQL,
 }
