@@ -102,7 +102,9 @@ def _date(col: str) -> str:
     )
 
 
-CLEAN_SALES_SQL = f"""
+def clean_sales_sql(feed: str = "order_lines_feed") -> str:
+    """The cleaning step over the raw feed lines of ``feed`` (a table name or a parenthesised query)."""
+    return f"""
 WITH arrivals AS (
   SELECT file_name, arrived_at, arrival_id,
          row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, arrival_id) AS n
@@ -111,7 +113,7 @@ WITH arrivals AS (
   SELECT f.*, row_number() OVER (
            PARTITION BY f.row_id
            ORDER BY a.arrived_at DESC NULLS LAST, a.arrival_id DESC NULLS LAST, f.line_no DESC) AS r
-  FROM order_lines_feed f LEFT JOIN arrivals a ON a.file_name = f.file_name AND a.n = 1
+  FROM {feed} f LEFT JOIN arrivals a ON a.file_name = f.file_name AND a.n = 1
   WHERE NOT {ZERO_ZERO}
 )
 SELECT row_id, order_id, {_date("order_date")} AS order_date, {_date("ship_date")} AS ship_date, ship_mode,
@@ -126,6 +128,9 @@ SELECT row_id, order_id, {_date("order_date")} AS order_date, {_date("ship_date"
 FROM kept WHERE r = 1
 """
 
+
+CLEAN_SALES_SQL = clean_sales_sql()
+
 UPSERT_CHANGE_COUNTS_SQL = f"""
 WITH s AS ({CLEAN_SALES_SQL}), t AS (SELECT * FROM stored_orders),
 j AS (
@@ -172,14 +177,17 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows,
 FROM order_lines_feed
 """
 
-# The table a load would publish, without its load time: stored rows whose key
-# the cleaned feed does not hold, plus every cleaned row.
-_MERGED = f"""
-  s AS ({CLEAN_SALES_SQL}),
+def merged_sql(feed: str = "order_lines_feed") -> str:
+    """CTEs ``s`` (cleaned feed) and ``merged``: the table a load would publish, without its load time."""
+    return f"""
+  s AS ({clean_sales_sql(feed)}),
   merged AS (
     SELECT t.* EXCLUDE (loaded_at) FROM stored_orders t ANTI JOIN s ON t.row_id = s.row_id
     UNION ALL SELECT * FROM s
-  ),
+  )"""
+
+
+_MERGED = merged_sql() + f""",
   e AS (SELECT cleaned_count FROM ({CLEANING_REPORT_SQL}))
 """
 

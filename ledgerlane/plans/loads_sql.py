@@ -9,7 +9,8 @@ order.
 
 from __future__ import annotations
 
-from ledgerlane.operators.clean_sql import ZERO_ZERO
+from ledgerlane.operators.clean_sql import CLEAN_SALES_SQL, ZERO_ZERO, merged_sql
+from ledgerlane.operators.views_sql import DAILY_SUMMARY_SQL
 
 REPLAY_FILE_LOADS_SQL = f"""
 WITH arrivals AS (
@@ -52,3 +53,28 @@ SELECT s.step, s.arrival_id, s.file_name,
 FROM steps s LEFT JOIN per_step p ON p.step = s.step LEFT JOIN lines_read r ON r.step = s.step, start
 ORDER BY s.step
 """
+
+
+# The stored table read back from its lookup layout: the same rows.
+PARTITIONED_LAYOUT_WRITE_SQL = "SELECT * FROM stored_orders"
+
+# The cleaned rows read back from their CSV export: the same rows.
+CLEAN_CSV_EXPORT_SQL = CLEAN_SALES_SQL
+
+# The names a view registration exposes.
+REGISTER_VIEWS_SQL = """
+SELECT * FROM (VALUES ('raw_orders'), ('daily_summary'), ('monthly_summary'), ('category_performance'),
+  ('regional_performance'), ('customer_segments'), ('shipping_analysis'), ('top_customers'),
+  ('discount_impact'), ('data_quality')) AS v(view_name)
+"""
+
+# Daily files whose first arrival is after the stored table's last write.
+_NEW_FEED = """(SELECT f.* FROM order_lines_feed f WHERE f.file_name IN (
+  SELECT file_name FROM (
+    SELECT file_name, min(arrived_at) AS first_arrival FROM feed_files WHERE file_kind = 'daily' GROUP BY file_name)
+  WHERE first_arrival > (SELECT max(loaded_at) FROM stored_orders)))"""
+
+# The daily summary of the table after the newly arrived files are applied.
+STREAMING_DAILY_SUMMARY_SQL = (
+    "WITH" + merged_sql(_NEW_FEED) + "\n" + DAILY_SUMMARY_SQL.replace("FROM stored_orders", "FROM merged")
+)
