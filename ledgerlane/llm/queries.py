@@ -16,6 +16,8 @@ from ledgerlane.llm.mixing import mixture, words_taken
 from ledgerlane.llm.near_copies import near_copies
 from ledgerlane.llm.packing import packed_sequences
 from ledgerlane.llm.quality import quality_scores
+from ledgerlane.llm.repeated_passages import without_repeated_passages
+from ledgerlane.llm.sharding import document_shards
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,3 +59,17 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every token of the corpus lies in the training sequences."""
     pieces = packed_sequences(documents(spark, sf_dir), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of each document without the passages of 50 words that an earlier one has."""
+    rows = without_repeated_passages(documents(spark, sf_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return rows.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents in 24 shards of nearly equal bytes."""
+    rows = document_shards(documents(spark, sf_dir), 24)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return rows.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
