@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.exact_copies import exact_copies
+from ledgerlane.llm.licenses import license_mentions
 from ledgerlane.llm.mixing import mixture, words_taken
 from ledgerlane.llm.near_copies import near_copies
 from ledgerlane.llm.packing import packed_sequences
 from ledgerlane.llm.quality import quality_scores
 from ledgerlane.llm.repeated_passages import without_repeated_passages
+from ledgerlane.llm.secrets import labelled_samples, secret_spans, trained_ratios
 from ledgerlane.llm.sharding import document_shards
 
 
@@ -73,3 +75,36 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = document_shards(documents(spark, sf_dir), 24)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return rows.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    rows = license_mentions(documents(spark, sf_dir))
+    words = F.transform("phrases", lambda phrase: phrase["word"])
+    base = F.transform("phrases", lambda phrase: phrase["label"])
+    every = F.concat(base, F.transform("detections", lambda found: found["label"]))
+    certainty = F.array_max(F.concat(F.transform("phrases", lambda _: F.lit(1.0)), F.transform("detections", lambda found: found["certainty"])))
+    return rows.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(every)), ",").alias("labels"),
+        F.coalesce(certainty, F.lit(0.0)).alias("score"),
+    )
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of passwords, keys and random strings in each document."""
+    docs = documents(spark, sf_dir)
+    rows = secret_spans(docs, trained_ratios(labelled_samples(docs, "doc_id", "text")))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return rows.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
