@@ -157,8 +157,14 @@ def browse_orders(fact: DataFrame, region: str = "West", year: int = 2024, limit
 
 
 def latest_months(fact: DataFrame, n: int = 6) -> DataFrame:
-    """The n most recent rows of the monthly summary, newest first."""
-    return V.monthly_summary(fact).orderBy(F.desc("month")).limit(n)
+    """The n most recent rows of the monthly summary, newest first.
+
+    The months are found from the dates alone, so only their rows are aggregated.
+    """
+    months = fact.select(V.month_start().alias("month")).distinct().orderBy(F.desc_nulls_last("month")).limit(n)
+    first = months.agg(F.min("month")).first()[0]
+    recent = fact.filter(F.col("order_date") >= F.lit(first)) if first else fact
+    return V.monthly_summary(recent).orderBy(F.desc("month")).limit(n)
 
 
 def category_revenue_ranking(fact: DataFrame) -> DataFrame:
@@ -191,46 +197,27 @@ def dataset_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_kpi_distincts(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct orders, customers and products from HyperLogLog++ sketches.
+# Theta sketches of up to 2^14 values: exact below that, a standard error of 0.8% above.
+SKETCH_LOG_SIZE = 14
+
+
+def _estimated_distinct(column: str):
+    return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_LOG_SIZE))).cast("bigint")
+
+
+def approx_kpi_distincts(fact: DataFrame) -> DataFrame:
+    """Estimated distinct orders, customers and products in one scan.
 
     The sketches merge map-side, so only one small sketch per task is shuffled.
-    A relative standard deviation of 0.02 (4,096 registers) keeps estimates
-    well within 5%; a smaller one makes each sketch thousands of buffer fields
-    wide and the aggregate several times slower.
     """
     return fact.agg(
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
-        F.approx_count_distinct("product_id", rsd).cast("bigint").alias("approx_products"),
+        _estimated_distinct("order_id").alias("approx_orders"),
+        _estimated_distinct("customer_id").alias("approx_customers"),
+        _estimated_distinct("product_id").alias("approx_products"),
     )
 
 
-def approx_monthly_customers(fact: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct customers per month, exact for small months.
-
-    Every month gets a HyperLogLog++ estimate. Months whose estimate is below
-    ``exact_below`` are recounted exactly (distinct (month, customer) pairs),
-    because a sketch may be off by one or two on a hundred values; a month of
-    100 customers is estimated far below 200, so every such month is
-    recounted. A large month keeps its estimate, which is within a few percent.
-    """
-    month = V.month_start().alias("month")
-    estimates = fact.groupBy(month).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate")
-    )
-    small = estimates.filter(F.col("estimate") < exact_below).select("month")
-    exact = (
-        fact.select(month, "customer_id")
-        .join(small, "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return (
-        estimates.join(exact, "month", "left")
-        .select(
-            "month",
-            F.coalesce("exact", "estimate").cast("bigint").alias("approx_unique_customers"),
-        )
-        .orderBy("month")
-    )
+def approx_monthly_customers(fact: DataFrame) -> DataFrame:
+    """Estimated distinct customers per month in one scan; exact for months of a few thousand."""
+    months = fact.groupBy(V.month_start().alias("month"))
+    return months.agg(_estimated_distinct("customer_id").alias("approx_unique_customers")).orderBy("month")

@@ -26,7 +26,7 @@ WITH arrivals AS (
 ), lines_read AS (
   SELECT step, count(DISTINCT line_no) AS lines_read FROM lines GROUP BY step
 ), per_file AS (
-  SELECT row_id, step, try_cast(round_even(sales * 10000.0, 0) / 10000.0 AS DECIMAL(12,4)) AS sales
+  SELECT row_id, step, coalesce(try_cast(round_even(sales * 10000.0, 0) / 10000.0 AS DECIMAL(12,4)), 0) AS sales
   FROM (SELECT *, row_number() OVER (PARTITION BY row_id, step ORDER BY line_no DESC) AS r
         FROM lines WHERE NOT {ZERO_ZERO})
   WHERE r = 1

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
@@ -219,6 +220,46 @@ def test_load_writes_its_run_report(spark, small_dir):
     assert publish.complete_versions(spark, root) == [loads.version_of(T1)]
 
 
+def test_load_time_does_not_depend_on_time_zones(spark, monkeypatch):
+    noon = dt.datetime(2024, 7, 1, 12)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        rows = fact_rows(spark, [{}])
+        stamped = upsert.load_stamp(rows.drop("loaded_at"), noon).unionByName(upsert.upsert_by_key(rows, rows, noon))
+        assert [r["t"] for r in stamped.select(F.col("loaded_at").cast("string").alias("t")).collect()] == ["2024-07-01 12:00:00"] * 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_used_version_id_takes_no_other_rows(spark):
+    root = scratch_path(spark, "fact")
+    rows = fact_rows(spark, [{}])
+    path = publish.publish_snapshot(rows, root, "1")
+    assert publish.publish_snapshot(rows, root, "1") == path
+    with pytest.raises(publish.VersionConflictError):
+        publish.publish_snapshot(rows.withColumn("quantity", F.lit(99)), root, "1")
+
+
+def test_backfill_load_keeps_and_counts_records_with_bad_dates(spark, small_dir):
+    files = tables.read_table(spark, small_dir, "feed_files").filter("file_kind = 'daily'")
+    records = tables.distinct_lines(tables.read_feed(spark, small_dir))
+    broken = records.withColumn("order_date", F.when(F.col("line_no") == 2, F.lit("2/30/2023")).otherwise(F.col("order_date")))
+    expected = records.filter("line_no = 2").count()
+    root = scratch_path(spark, "fact")
+    result = loads.backfill_csv_load(broken, files, fact_of(spark, small_dir), root, T1)
+    assert expected > 0 and result.report["quarantined"] == expected
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/_quarantine").count() == expected
+
+
+def test_replay_counts_lines_without_sales_as_zero(spark, odd_dir):
+    files = tables.read_table(spark, odd_dir, "feed_files").filter("file_kind = 'daily'")
+    last = loads.replay_file_loads(tables.read_feed(spark, odd_dir), files, fact_of(spark, odd_dir)).collect()[-1]
+    merged = loads.merged_table(fact_of(spark, odd_dir), tables.read_ordered_feed(spark, odd_dir), T1)
+    assert (last["table_rows"], last["total_sales"]) == tuple(merged.agg(F.count("*"), F.sum("sales")).first())
+
+
 def test_merge_into_needs_a_merge_capable_table(spark):
     fact_rows(spark, [{}]).createOrReplaceTempView("plain_fact_view")
     source = fact_rows(spark, [{"quantity": 3}]).drop("loaded_at")
