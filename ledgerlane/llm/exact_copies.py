@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.tables import stored
+from ledgerlane.llm.tables import stored, without_ids
 
 #: A text is frequent from one row in this many. At most 2 * FREQUENT_SHARE texts are broadcast.
 FREQUENT_SHARE = 1000
@@ -63,6 +63,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows whose text is the first of its kind, with all their columns."""
-    dropped = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """The input rows whose text is the first of its kind, with all their columns.
+
+    Rows without an id cannot be told from each other and stay.
+    """
+    dropped = stored(exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col), "copies")
+    return without_ids(docs, dropped, id_col)

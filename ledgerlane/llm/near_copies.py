@@ -23,30 +23,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.components import components
-from ledgerlane.llm.tables import shuffle_partitions, stored
+from ledgerlane.llm.tables import shuffle_partitions, split_by_ids, stored, without_ids
 from ledgerlane.llm.words import WordHashes, shingle_hashes, texts
 
 TREES = 12
 DEPTH = 8
-SKETCH_BITS = 256
+#: Bits of a sketch in the first pass over all documents, and in the second over those with similar partners.
+SKETCH_BITS, FINE_BITS = 256, 2048
 #: Nodes up to this many documents are compared without further branching.
 SMALL_NODE = 64
-#: A sketch's estimate has a standard error of at most 0.0375 near 0.8; pairs over four of them lower are passed by.
-SLACK = 0.15
 PARTNERS = 2
-_SEEDS = np.random.default_rng(20).integers(1, 2**32, (2, SKETCH_BITS), dtype=np.uint64).astype(np.uint32)
+_SEEDS = np.random.default_rng(20).integers(1, 2**32, (FINE_BITS, 2), dtype=np.uint64).astype(np.uint32)
 
 
-def _minwise(shingles: np.ndarray) -> np.ndarray:
+def _minwise(shingles: np.ndarray, functions: int) -> np.ndarray:
     """The smallest value of each hash function over a set of shingle hashes."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(SKETCH_BITS, 0xFFFFFFFF, np.uint32)
-    for part in np.array_split(values, len(values) // 1024 + 1):
-        np.minimum(least, (part[:, None] * (_SEEDS[0] | np.uint32(1)) + _SEEDS[1]).min(0), out=least)
+    factors, terms = _SEEDS[:functions, 0] | np.uint32(1), _SEEDS[:functions, 1]
+    least = np.full(functions, 0xFFFFFFFF, np.uint32)
+    for part in np.array_split(values, len(values) * functions // 250_000 + 1):
+        if len(part):
+            np.minimum(least, (part[:, None] * factors + terms).min(0), out=least)
     return least
 
 
-def _sketcher(shingle_words: int) -> Callable:
+def _floor(percent: int, bits: int) -> float:
+    """Estimates from here on are followed up: four standard errors below the wanted similarity."""
+    return percent / 100 - 8 * (0.09 / bits) ** 0.5
+
+
+def _sketcher(shingle_words: int, functions: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -55,7 +61,7 @@ def _sketcher(shingle_words: int) -> Callable:
                 shingles = shingle_hashes(hashes.of(text.lower().split()), shingle_words)
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                least = _minwise(shingles) if len(shingles) else np.zeros(SKETCH_BITS, np.uint32)
+                least = _minwise(shingles, functions)
                 paths.append(least[: TREES * DEPTH].astype(">u4").tobytes())
                 bits.append(np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes())
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(paths, pa.binary()), pa.array(bits, pa.binary())]
@@ -84,7 +90,7 @@ def _pair_finder(floor: float, first_pass: bool) -> Callable:
         for start in range(0, len(ids), step):
             rows = slice(start, start + step)
             apart = sum(np.bitwise_count(bits[rows, None, i] ^ bits[None, :, i]).astype(np.int16) for i in range(bits.shape[1]))
-            likeness = 1 - 2 * apart.astype(np.float32) / SKETCH_BITS
+            likeness = 1 - apart.astype(np.float32) / (32 * bits.shape[1])
             likeness[groups[rows, None] == groups[None, :]] = -1
             if first_pass and len(ids) > PARTNERS:
                 best = np.argpartition(-likeness, PARTNERS - 1, axis=1)[:, :PARTNERS]
@@ -139,18 +145,21 @@ def _candidates(sketches: DataFrame, floor: float, first_pass: bool) -> DataFram
 
 
 def _shingle_sets(shingle_words: int) -> Callable:
+    """Full shingle sets as 32-bit hashes: two sets of 1000 share one by chance once in 4000 pairs."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingle_hashes(hashes.of(text.lower().split()), shingle_words).view(np.int64) for text in texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            found = [shingle_hashes(hashes.of(text.lower().split()), shingle_words) for text in texts(batch.column(1))]
+            halves = [(shingles >> np.uint64(32)).astype(np.uint32).view(np.int32) for shingles in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(halves, pa.list_(pa.int32()))], ["id", "shingles"])
 
     return sets
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, compared in integers."""
-    sets = suspects.mapInArrow(_shingle_sets(shingle_words), "id long, shingles array<long>")
+    sets = suspects.mapInArrow(_shingle_sets(shingle_words), "id long, shingles array<int>")
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -169,24 +178,25 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     document, the longest text of which counts; rows without an id are left out.
     Other columns are ignored, an empty table gives an empty result.
     """
-    floor = percent / 100 - SLACK
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     schema = "id long, n_shingles long, set_key binary, paths binary, bits binary"
-    sketches = stored(docs.mapInArrow(_sketcher(shingle_words), schema), "sketches")
+    sketches = stored(docs.mapInArrow(_sketcher(shingle_words, SKETCH_BITS), schema), "sketches")
 
     sets = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("paths").alias("paths"), F.first("bits").alias("bits"))
     sets = stored(sets.withColumn("grp", F.col("id")), "sets")
-    proposed = stored(_candidates(sets, floor, first_pass=True), "proposed")
+    proposed = stored(_candidates(sets, _floor(percent, SKETCH_BITS), first_pass=True), "proposed")
     ends = proposed.select("a", "b", "likeness", F.explode(F.array("a", "b")).alias("id"))
     best = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("likeness"), "a", "b"))
     chosen = ends.withColumn("rank", best).where(F.col("rank") <= PARTNERS).select("a", "b").distinct()
-    suspects = stored(docs.join(ends.select("id").distinct(), "id", "left_semi"), "suspects")
+    similar = stored(ends.select("id").distinct(), "similar")
+    possible, _ = split_by_ids(docs, similar, "id")
+    suspects = stored(possible.join(similar, "id", "left_semi"), "suspects")
     links = stored(_confirmed(chosen, suspects, shingle_words, percent), "links")
 
     grouped = components(links)
-    left = sets.join(ends.select("id").distinct(), "id", "left_semi").drop("grp").join(grouped, "id", "left")
-    left = left.withColumn("grp", F.coalesce("component", "id"))
-    missing = _candidates(left, floor, first_pass=False).join(chosen, ["a", "b"], "left_anti")
+    fine = suspects.mapInArrow(_sketcher(shingle_words, FINE_BITS), schema).join(grouped, "id", "left")
+    fine = stored(fine.withColumn("grp", F.coalesce("component", "id")), "fine")
+    missing = _candidates(fine, _floor(percent, FINE_BITS), first_pass=False).join(chosen, ["a", "b"], "left_anti")
     more = stored(_confirmed(missing, suspects, shingle_words, percent), "links")
     grouped = components(grouped.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
@@ -202,5 +212,5 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The input rows that stay: one document of each near-duplicate group, all columns."""
-    dropped = near_copies(docs, id_col, text_col, shingle_words, percent).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    dropped = stored(near_copies(docs, id_col, text_col, shingle_words, percent).where(~F.col("kept")).select(id_col), "near-copies")
+    return without_ids(docs, dropped, id_col)

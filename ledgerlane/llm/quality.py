@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlane.llm.tables import stored, without_ids
 from ledgerlane.llm.words import texts
 
 DICTIONARY_BYTES = 500_000
@@ -105,5 +106,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 def without_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", least: float = 0.5) -> DataFrame:
     """The input rows, with all their columns, whose score is ``least`` or more."""
-    rejected = quality_scores(docs, labels, id_col, text_col, label_col).where(F.col("score") < least).select(id_col)
-    return docs.join(rejected, id_col, "left_anti")
+    rejected = stored(quality_scores(docs, labels, id_col, text_col, label_col).where(F.col("score") < least).select(id_col), "rejected")
+    return without_ids(docs, rejected, id_col)

@@ -20,13 +20,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.tables import shuffle_partitions, stored
+from ledgerlane.llm.tables import shuffle_partitions, split_by_ids, stored
 from ledgerlane.llm.words import WordHashes, mixed, texts
 
 WINDOW_WORDS = 50
 BASE = 0x5851F42D4C957F2D
 #: Characters of text whose windows are held at a time.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -105,30 +105,46 @@ def _window_maker(size: int, parts: int) -> Callable:
     return windows
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the starts of windows that begin in a document with a smaller id."""
-    hashes, ids, starts = [], [], []
-    done: list[tuple[np.ndarray, np.ndarray]] = []
+def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray], list[bool]]:
+    hashes, ids, starts, settled = [], [], [], []
     for batch in batches:
         for row in batch.to_pylist():
-            places = _unsqueezed(row["ids"], np.int64), _unsqueezed(row["starts"], np.int32)
-            if row["hashes"]:
-                hashes.append(np.frombuffer(row["hashes"], np.uint64))
-                ids.append(places[0])
-                starts.append(places[1])
-            else:
-                done.append(places)
-    if hashes:
-        all_ids = np.concatenate(ids)
-        later = _later(np.concatenate(hashes), all_ids)
-        done.append((all_ids[later], np.concatenate(starts)[later]))
-    del hashes, ids, starts
-    for all_ids, all_starts in done:
-        order = np.argsort(all_ids, kind="stable")
-        numbers, first = np.unique(all_ids[order], return_index=True)
-        each = [np.sort(x) for x in np.split(all_starts[order], first[1:])]
-        if len(numbers):
-            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(map(_squeezed, each), pa.binary())], ["id", "starts"])
+            hashes.append(np.frombuffer(row["hashes"], np.uint64))
+            ids.append(_unsqueezed(row["ids"], np.int64))
+            starts.append(_unsqueezed(row["starts"], np.int32))
+            settled.append(not row["hashes"])
+    return hashes, ids, starts, settled
+
+
+def _repeat_finder(parts: int) -> Callable:
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places of windows that begin in a document with a smaller id, dealt by document."""
+        hashes, ids, starts, settled = _gathered(batches)
+        if not ids:
+            return
+        known = np.repeat(settled, [len(x) for x in ids])
+        all_ids, all_starts = np.concatenate(ids), np.concatenate(starts)
+        del ids, starts
+        known[~known] = _later(np.concatenate(hashes), all_ids[~known]) if not all(settled) else False
+        all_ids, all_starts = all_ids[known], all_starts[known]
+        part = (mixed(all_ids.view(np.uint64)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        order = np.lexsort([all_starts, all_ids, part])
+        rows = [x for x in np.split(order, np.searchsorted(part[order], np.arange(1, parts))) if len(x)]
+        yield _places([int(part[x[0]]) for x in rows], [b""] * len(rows), [all_ids[x] for x in rows], [all_starts[x] for x in rows])
+
+    return repeats
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with the starts of all its repeated windows."""
+    _, ids, starts, _ = _gathered(batches)
+    if not ids:
+        return
+    all_ids, all_starts = np.concatenate(ids), np.concatenate(starts)
+    order = np.lexsort([all_starts, all_ids])
+    numbers, first = np.unique(all_ids[order], return_index=True)
+    each = np.split(all_starts[order], first[1:])
+    yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(map(_squeezed, each), pa.binary())], ["id", "starts"])
 
 
 def _intervals(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -146,7 +162,7 @@ def _remover(size: int) -> Callable:
                 counts, spans, kept = [], [], []
                 for text, found in zip(texts(part.column("text")), part.column("starts").to_pylist()):
                     words = text.split()
-                    intervals = _intervals(np.concatenate([_unsqueezed(x, np.int32) for x in found]), size) if found else []
+                    intervals = _intervals(_unsqueezed(found, np.int32), size) if found else []
                     counts.append(len(words))
                     spans.append([{"first": first, "end": end} for first, end in intervals])
                     for first, end in reversed(intervals):
@@ -172,7 +188,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     parts = shuffle_partitions(docs)
     windows = rows.where("id is not null").mapInArrow(_window_maker(window_words, parts), PLACES)
-    repeats = windows.repartitionById(parts, F.col("part")).mapInArrow(_repeats, "id long, starts binary")
-    found = stored(repeats, "repeats").groupBy("id").agg(F.collect_list("starts").alias("starts"))
+    repeats = windows.repartitionById(parts, F.col("part")).mapInArrow(_repeat_finder(parts), PLACES)
+    found = stored(repeats.repartitionById(parts, F.col("part")).mapInArrow(_by_document, "id long, starts binary"), "repeats")
     schema = "id long, n_words long, removed array<struct<first: long, end: long>>, kept_text string"
-    return rows.join(found, "id", "left").mapInArrow(_remover(window_words), schema).withColumnRenamed("id", id_col)
+    possible, others = split_by_ids(rows, found, "id")
+    joined = possible.join(found, "id", "left").unionByName(others.withColumn("starts", F.lit(None).cast("binary")))
+    return joined.mapInArrow(_remover(window_words), schema).withColumnRenamed("id", id_col)

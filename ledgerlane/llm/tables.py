@@ -40,3 +40,25 @@ def preceding_total(df: DataFrame, key: str, bucket: Column, order: list[str], v
         .withColumn(name, F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
         .drop("_bucket", "_before")
     )
+
+
+#: A table of slots has at most this many rows of one number, so it may be broadcast whatever the input.
+SLOTS = 1 << 19
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be among ``ids``, and those whose id surely is not.
+
+    Ids are compared by a hash into a bounded number of slots. When few ids are wanted,
+    most rows are told apart where they lie and only the others need a shuffle.
+    """
+    slot = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLOTS))
+    taken = F.broadcast(ids.select(slot.alias("_slot")).distinct())
+    slotted = rows.withColumn("_slot", slot)
+    return slotted.join(taken, "_slot", "left_semi").drop("_slot"), slotted.join(taken, "_slot", "left_anti").drop("_slot")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id is not among ``ids``."""
+    possible, others = split_by_ids(rows, ids, id_col)
+    return others.unionByName(possible.join(ids, id_col, "left_anti"))
