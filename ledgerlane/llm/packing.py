@@ -9,51 +9,32 @@ whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import base64
 import heapq
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 CAPACITY = 2048
-#: Tokens packed together, about 40 MB of ids.
-SHARE_TOKENS = 5_000_000
+#: Tokens packed together, 16 MB of ids.
+SHARE_TOKENS = 4_000_000
 #: Attention costs as much as the linear layers at this length.
 EVEN_LENGTH = 4096
 END_OF_TEXT = 1
-REMEMBERED_WORDS = 600_000
-#: White space that a tokenizer's split pattern may take together across a blank.
-JOINED_SPACE = re.compile(r"\s (?:\s|\Z)|\0")
+#: How the byte-level vocabulary cuts a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokens(dict):
-    """Token ids by word, encoded once per worker while the word is remembered.
-
-    Byte-level tokenizers cut a text before every blank that starts a word, so a text's
-    ids are those of its words, each with the blank before it. Texts with other
-    white space around a blank are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        cut = [[text] if JOINED_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        new = [word for word in set().union(*cut) if word not in self]
-        self.update(zip(new, map(_packed, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [b"".join(map(self.__getitem__, words)) for words in cut]
-
-
-def _packed(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """A byte-level BPE from a rank file: one base-64 token and its id per line."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def packed_pieces(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -81,7 +62,7 @@ def packed_pieces(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[in
 
 def _packer(tokenizer_path: str, capacity: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_path)
+        tokenizer = load_tokenizer(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
@@ -100,7 +81,7 @@ def _packer(tokenizer_path: str, capacity: int) -> Callable:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 ids += part.column(0).to_pylist()
-                new = [x + end for x in words.encode([text or "" for text in part.column(1).to_pylist()])]
+                new = [tokenizer.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end for text in part.column(1).to_pylist()]
                 tokens += new
                 held += sum(map(len, new)) // 4
                 if held >= SHARE_TOKENS:
