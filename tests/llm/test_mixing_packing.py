@@ -9,7 +9,7 @@ from ledgerlane.llm.packing import packed_pieces, packed_sequences
 from ledgerlane.llm.quality import quality_scores, without_low_quality
 from ledgerlane.llm.sharding import document_shards
 
-TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+RANKS, REFERENCE = (os.path.join(os.environ.get("TOKENIZER_DIR", ""), f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
 
 
 def filled(sizes, weights, amount):
@@ -52,13 +52,13 @@ def test_mixed_documents_repeat_whole_rows(docs, no_docs):
 def test_packed_ids_rebuild_every_document(docs, texts, no_docs):
     odd = docs.select("doc_id", F.when(F.col("doc_id") == 3, "a  b \n c\0d   e <|endoftext|> \n").otherwise(F.col("text")).alias("text"))
     given = {row.doc_id: row.text or "" for row in odd.collect()}
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    pieces = packed_sequences(odd, TOKENIZER).collect()
+    tokenizer = Tokenizer.from_file(REFERENCE)
+    pieces = packed_sequences(odd, RANKS).collect()
     for i, text in given.items():
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [1]
-    assert packed_sequences(no_docs, TOKENIZER).count() == 0
+    assert packed_sequences(no_docs, RANKS).count() == 0
 
 
 def test_sequences_need_no_padding():
