@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import cleaning as C
@@ -57,7 +57,7 @@ def drop_zero_rows(df: DataFrame, cols=("sales", "profit")) -> DataFrame:
     return df.filter(~cond)
 
 
-def dedup_keep_last(df: DataFrame, key: str = KEY, order=tuple(ORDER_COLUMNS)) -> DataFrame:
+def dedup_keep_last(df: DataFrame, key: str | list[str] = KEY, order=tuple(ORDER_COLUMNS)) -> DataFrame:
     """Rule 6: per key, the line that comes last in feed order.
 
     Values are not compared: a later line wins even if it is older data.
@@ -108,13 +108,14 @@ def clean_lines(feed: DataFrame, order=tuple(ORDER_COLUMNS)) -> DataFrame:
     return row_rules(kept).transform(round_measures)
 
 
-def conform_schema(df: DataFrame) -> DataFrame:
-    """The 21 fact columns in table order and types.
+def conform_schema(df: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """The 21 fact columns in table order and types, and ``more`` columns by name.
 
     A value that cannot be represented (say sales of 10^8 in decimal(12,4))
     becomes NULL here and is reported by the constraint checks.
     """
-    return df.select(*[F.col(c).try_cast(FACT_TYPES[c]).alias(c) for c in DATA_COLUMNS])
+    others = [value.alias(name) for name, value in (more or {}).items()]
+    return df.select(*[F.col(c).try_cast(FACT_TYPES[c]).alias(c) for c in DATA_COLUMNS], *others)
 
 
 def clean_sales(feed: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ whose size is the number of groups, never the number of fact rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlane.functions import measures as M
 from ledgerlane.operators import views as V
@@ -221,3 +223,33 @@ def approx_monthly_customers(fact: DataFrame) -> DataFrame:
     """Estimated distinct customers per month in one scan; exact for months of a few thousand."""
     months = fact.groupBy(V.month_start().alias("month"))
     return months.agg(_estimated_distinct("customer_id").alias("approx_unique_customers")).orderBy("month")
+
+
+#: Tiles of the dashboard, each with the columns that name its rows.
+TILES = {
+    "kpi_total_revenue": (kpi_total_revenue, []),
+    "kpi_total_orders": (kpi_total_orders, []),
+    "kpi_unique_customers": (kpi_unique_customers, []),
+    "kpi_profit_margin": (kpi_profit_margin, []),
+    "monthly_revenue_profit": (monthly_revenue_profit, ["month"]),
+    "revenue_by_category": (revenue_by_category, ["category"]),
+    "revenue_by_region": (revenue_by_region, ["region"]),
+    "revenue_by_segment": (revenue_by_segment, ["segment"]),
+    "top_n_customers": (top_n_customers, V.CUSTOMER_KEYS),
+    "orders_revenue_by_ship_mode": (orders_revenue_by_ship_mode, ["ship_mode"]),
+    "margin_by_sub_category": (margin_by_sub_category, ["category", "sub_category"]),
+}
+
+
+def tile_figures(fact: DataFrame) -> DataFrame:
+    """All tiles as one table: ``tile``, ``item`` (the row's keys), ``measure``, ``value``."""
+
+    def figures(name: str) -> DataFrame:
+        compute, keys = TILES[name]
+        tile = compute(fact)
+        numbers = [f.name for f in tile.schema if f.name not in keys and isinstance(f.dataType, T.NumericType)]
+        pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+        item = F.concat_ws(" | ", *[F.col(key).cast("string") for key in keys]) if keys else F.lit("")
+        return tile.select(F.lit(name).alias("tile"), item.alias("item"), F.inline(pairs))
+
+    return reduce(DataFrame.unionByName, map(figures, TILES))

@@ -31,8 +31,17 @@ VIEW_NAMES = [
 
 def daily_summary(fact: DataFrame) -> DataFrame:
     """Orders, lines, units, revenue, profit and mean discount per order date."""
+    return _daily(fact, "order_date")
+
+
+def daily_summary_by_region(fact: DataFrame) -> DataFrame:
+    """The daily summary split by region; an order with lines in two regions counts in each."""
+    return _daily(fact, "order_date", "region")
+
+
+def _daily(fact: DataFrame, *keys: str) -> DataFrame:
     return (
-        fact.groupBy("order_date")
+        fact.groupBy(*keys)
         .agg(
             M.orders().alias("order_count"),
             M.rows().alias("line_item_count"),
@@ -41,7 +50,7 @@ def daily_summary(fact: DataFrame) -> DataFrame:
             M.profit().alias("total_profit"),
             M.mean_discount().alias("avg_discount"),
         )
-        .orderBy("order_date")
+        .orderBy(*keys)
     )
 
 

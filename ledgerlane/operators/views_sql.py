@@ -47,6 +47,12 @@ SELECT order_date, {ORD} AS order_count, {ROWS} AS line_item_count, {UNITS} AS t
 FROM stored_orders GROUP BY order_date ORDER BY order_date
 """
 
+DAILY_SUMMARY_BY_REGION_SQL = f"""
+SELECT order_date, region, {ORD} AS order_count, {ROWS} AS line_item_count, {UNITS} AS total_units,
+       {REV} AS total_revenue, {PROF} AS total_profit, {DISC} AS avg_discount
+FROM stored_orders GROUP BY order_date, region ORDER BY order_date, region
+"""
+
 MONTHLY_SUMMARY_SQL = f"""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, {ORD} AS order_count,
        {CUST} AS unique_customers, {UNITS} AS total_units, {REV} AS total_revenue,

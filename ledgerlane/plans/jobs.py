@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlane.operators import checks, clean, dashboard, upsert, views
+from ledgerlane.operators import analysis, checks, clean, dashboard, history, upsert, views
 from ledgerlane.plans import catalog, loads, publish
 from ledgerlane.schema import FACT_COLUMNS, FEED_COLUMNS
 from ledgerlane.session import scratch_path
@@ -50,6 +50,10 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.daily_summary(_fact(spark, data_dir))
 
 
+def daily_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.daily_summary_by_region(_fact(spark, data_dir))
+
+
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.monthly_summary(_fact(spark, data_dir))
 
@@ -161,6 +165,21 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.approx_monthly_customers(_fact(spark, data_dir))
 
 
+# Analyses of the stored fact table.
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.customer_retention(_fact(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.products_bought_together(_fact(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.revenue_forecast(_fact(spark, data_dir))
+
+
 # Cleaning rules, each over the raw feed's distinct lines.
 
 
@@ -274,6 +293,20 @@ def batch_sales_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None
     return publish.read_current(spark, root).select(*FACT_COLUMNS)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
+    """The daily load, then all dashboard tiles, written from the table current afterwards."""
+    try:
+        current = batch_sales_load(spark, data_dir, ts)
+    except checks.LoadValidationError as refused:
+        log.warning("load refused, the tiles show the stored table: %s", refused)
+        current = _fact(spark, data_dir)
+    return loads.stage(dashboard.tile_figures(current), "dashboard-tiles")
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.order_line_history(_ordered_feed(spark, data_dir), _fact(spark, data_dir))
+
+
 def publish_snapshot(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
     """Publish the loaded table as a new version and return what readers see."""
     root = scratch_path(spark, "sales_fact")
