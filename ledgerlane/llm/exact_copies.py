@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.tables import stored, without_ids
+from ledgerlane.llm.tables import split_by_ids, stored, without_ids
 
 #: A text is frequent from one row in this many. At most 2 * FREQUENT_SHARE texts are broadcast.
 FREQUENT_SHARE = 1000
@@ -33,6 +33,11 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["digest", "n"])
 
 
+def _digest(text_col: str) -> Column:
+    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return F.unhex(F.sha2(text, 256))
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
@@ -42,8 +47,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     the group has another one. Other columns are ignored, an empty table gives an
     empty result.
     """
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest")), "digests")
+    rows = stored(docs.select(F.col(id_col).alias("id"), _digest(text_col).alias("digest")), "digests")
     # A true share of 1 / FREQUENT_SHARE leaves a summed count of at least half of it.
     summed = rows.select("digest").mapInArrow(_frequent, "digest binary, n long").groupBy("digest").agg(F.sum("n").alias("n"))
     least = rows.count() / COUNTERS
@@ -63,9 +67,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows whose text is the first of its kind, with all their columns.
+    """One input row of each text, that of the smallest id, with all its columns.
 
-    Rows without an id cannot be told from each other and stay.
+    Rows whose id is null or repeated are told apart by their texts.
     """
-    dropped = stored(exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col), "copies")
-    return without_ids(docs, dropped, id_col)
+    decided = exact_copies(docs, id_col, text_col)
+    decided = stored(decided.select(id_col, "kept", F.unhex("text_sha256").alias("_digest")), "copies")
+    repeated = decided.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull())
+    unclear, clear = split_by_ids(docs, stored(repeated.select(id_col), "repeated-ids"), id_col)
+    unclear = unclear.withColumn("_digest", _digest(text_col)).dropDuplicates([id_col, "_digest"])
+    first = decided.where("kept").select(F.col(id_col).alias("_first"), F.col("_digest").alias("_kept")).distinct()
+    same = (F.col("_digest") == F.col("_kept")) & F.col(id_col).eqNullSafe(F.col("_first"))
+    unclear = unclear.join(first, same, "left_semi").drop("_digest")
+    return without_ids(clear, decided.where("not kept").select(id_col), id_col).unionByName(unclear)

@@ -70,14 +70,15 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     mix takes from the source). Schedule: id, ``slot``, ``epoch``, ``first_word``,
     ``n_words``, one row per piece of a document in a slot. A null source is a source of
     its own; a document without words is in no slot. The order is drawn from a hash of
-    the id, so reruns agree. Ids are taken as unique; other columns are ignored.
+    the id, so reruns agree. Rows repeated with one id are each in the mix and counted
+    together; other columns are ignored.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sizes = stored(docs.select(F.col(id_col).alias("id"), _key(F.col(source_col)).alias("key"), words.alias("size")), "sizes")
     targets = stored(source_targets(sizes, total_share, most), "targets")
 
     drawn = sizes.where("size > 0").withColumn("draw", F.xxhash64("id", F.lit("mix")))
-    placed = preceding_total(drawn, "key", F.shiftright("draw", 52), ["draw", "id"], "size", "start").join(targets, "key")
+    placed = preceding_total(drawn, "key", F.shiftright("draw", 52), ["draw", "id", "size"], "size", "start").join(targets, "key")
     # The stream repeats: epoch e of a document lies source_size * e words further on.
     epochs = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.lit(most)).cast("int") - 1)))
     begin = F.col("start") + F.col("epoch") * F.col("source_size")
@@ -101,7 +102,7 @@ def words_taken(sizes: DataFrame, schedule: DataFrame, id_col: str = "doc_id") -
     unused = sizes.withColumn("n_words", F.lit(0).cast("long"))
     used = schedule.select(id_col, "n_words")
     sums = unused.unionByName(used, allowMissingColumns=True).groupBy(id_col)
-    return sums.agg(*[F.max(name).alias(name) for name in ("size", "source_size", "target")], F.sum("n_words").alias("taken"))
+    return sums.agg(F.sum("size").alias("size"), F.max("source_size").alias("source_size"), F.max("target").alias("target"), F.sum("n_words").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", total_share: float = 1.5, most: float = 2.0) -> DataFrame:

@@ -34,6 +34,12 @@ def test_null_ids_never_stay_beside_others(spark):
     assert sorted((row.doc_id or 0, row.keep_id, row.kept) for row in rows) == [(0, 2, False), (2, 2, True), (2, 2, True)]
 
 
+def test_repeated_and_null_ids_leave_one_row_of_each_text(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (2, "c d"), (3, "c\n d"), (None, "a"), (None, "d"), (None, "d"), (4, "e"), (5, "e")]
+    left = without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.text, row.doc_id or 0) for row in left) == [("a", 1), ("b", 1), ("c d", 2), ("d", 0), ("e", 4)]
+
+
 def shingles(text, size):
     found = [w.lower() for w in words(text)]
     size = min(size, len(found))

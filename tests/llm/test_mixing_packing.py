@@ -49,6 +49,12 @@ def test_mixed_documents_repeat_whole_rows(docs, no_docs):
     assert mixed_documents(no_docs).count() == 0
 
 
+def test_rows_repeated_with_one_id_are_counted_together(docs):
+    sizes, schedule = mixture(docs.unionByName(docs))
+    assert words_taken(sizes, schedule).where("taken > 2 * size").count() == 0
+    assert words_taken(sizes, schedule).agg(F.sum("size")).first()[0] == sizes.agg(F.sum("size")).first()[0]
+
+
 def test_packed_ids_rebuild_every_document(docs, texts, no_docs):
     odd = docs.select("doc_id", F.when(F.col("doc_id") == 3, "a  b \n c\0d   e <|endoftext|> \n").otherwise(F.col("text")).alias("text"))
     given = {row.doc_id: row.text or "" for row in odd.collect()}
