@@ -147,8 +147,7 @@ def quarterly_trend(fact: DataFrame) -> DataFrame:
 def browse_orders(fact: DataFrame, region: str = "West", year: int = 2024, limit: int = 100) -> DataFrame:
     """Rows of one region and order year, the ``limit`` smallest row_id values.
 
-    The year is a date range so that the filter reaches the Parquet scan (and
-    prunes year partitions of a laid-out table).
+    The year is a date range so that the filter reaches the Parquet scan.
     """
     start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
     return (

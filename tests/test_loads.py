@@ -146,6 +146,11 @@ def test_layout_round_trip_and_pruning(spark, small_dir):
     assert lookup.count() == fact.filter((F.col("order_date") >= "2024-01-01") & (F.col("order_date") <= "2024-03-31")).count()
     by_year = spark.read.parquet(path).filter(F.col("order_year") == 2024)
     assert "PartitionFilters: [isnotnull(order_year" in by_year._jdf.queryExecution().executedPlan().toString()
+    dated = publish.read_layout(spark, path, dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+    scanned = {row.path for row in dated.select(F.col("order_date"), F.input_file_name().alias("path")).collect()}
+    assert scanned and all("order_year=2024" in file for file in scanned)
+    filters = dated._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "order_year" in filters and dated.exceptAll(lookup).count() == 0 and dated.count() == lookup.count()
     for col, value in [("customer_id", "CK000001"), ("region", "West"), ("category", "Furniture")]:
         assert back.filter(F.col(col) == value).count() == fact.filter(F.col(col) == value).count()
 
