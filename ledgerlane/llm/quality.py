@@ -3,6 +3,8 @@
 A text that resembles the good examples compresses better with their dictionary
 than with that of the bad ones. The difference of the two sizes, normalised by the
 text's length and by the sizes, becomes a probability through logistic regression.
+Texts are compressed in short pieces: a long piece would soon match its own beginning
+instead of the dictionaries.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ DICTIONARY_TEXTS = 3000
 EXCERPT_CHARS = 20_000
 CALIBRATION_ROWS = 8000
 LEVEL = 3
+PIECE_BYTES = 4096
 
 
 def _dictionary(samples: list[bytes]) -> bytes:
@@ -43,6 +46,11 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=data, **plain)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    """Bytes of all pieces of a text, each compressed on its own."""
+    return sum(len(compressor.compress(text[i : i + PIECE_BYTES])) for i in range(0, max(len(text), 1), PIECE_BYTES))
+
+
 def _features(good: int, bad: int, size: int) -> list[float]:
     """Constant, size difference by length and by sizes, compressed share, length."""
     return [1.0, 30 * (bad - good) / (size + 1), 10 * (bad - good) / (bad + good), 3 * min(good, bad) / (size + 1), np.log1p(size) / 8]
@@ -52,7 +60,7 @@ def _measurer(dictionaries: tuple[bytes, bytes], finish: Callable[[np.ndarray],
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bad, good = map(_compressor, dictionaries)
         for batch in batches:
-            rows = [_features(len(good.compress(text)), len(bad.compress(text)), len(text)) for text in texts(batch.column("text"))]
+            rows = [_features(_compressed_size(good, text), _compressed_size(bad, text), len(text)) for text in texts(batch.column("text"))]
             kept = [batch.column(name) for name in batch.schema.names if name != "text"]
             names = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*kept, finish(np.array(rows).reshape(-1, 5))], [*names, "result"])

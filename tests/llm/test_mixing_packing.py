@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -90,6 +91,21 @@ def test_quality_is_learned_from_labels(spark, no_docs):
     assert quality_scores(no_docs, labels).count() == 0
 
 
+def test_long_texts_are_judged_like_short_ones(spark):
+    # Texts made up for the test: both labels draw from the same words, with different frequencies.
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9))) for _ in range(3000)]
+
+    def text(label, size):
+        return " ".join(draw.choices(words[:2000] if label else words[1000:], k=size))
+
+    rows = [(i, text(i % 2, draw.randint(50, 400))) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    long = [(1000 + i, text(i % 2, 80_000)) for i in range(6)]
+    scores = quality_scores(spark.createDataFrame(rows + long, "doc_id long, text string"), labels).where("doc_id >= 1000").collect()
+    assert {row.doc_id: row.score >= 0.5 for row in scores} == {1000 + i: i % 2 == 1 for i in range(6)}
+
+
 def test_shards_have_equal_bytes_and_keep_equal_texts_together(docs, texts, no_docs):
     small = docs.where("doc_id <> 406")
     rows = document_shards(small, 5).collect()
