@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.tables import stored, without_ids
@@ -23,12 +23,20 @@ from ledgerlane.llm.words import texts
 DICTIONARY_BYTES = 500_000
 #: Bounds of the labelled sample: texts per label for a dictionary, characters of each, rows for the calibration.
 DICTIONARY_TEXTS = 3000
-EXCERPT_CHARS = 20_000
+EXCERPT_CHARS, PART_CHARS = 20_000, 2000
 CALIBRATION_ROWS = 8000
 LEVEL = 3
 PIECE_BYTES = 4096
 
 
+def excerpt(text: Column, id_: Column) -> Column:
+    """Up to EXCERPT_CHARS of a text, in parts drawn from all of it by a hash of their position."""
+    last = F.greatest(F.ceil(F.length(text) / PART_CHARS).cast("int") - 1, F.lit(0))
+    drawn = F.array_sort(F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(F.xxhash64(id_, i).alias("draw"), i.alias("part"))))
+    parts = F.array_sort(F.slice(drawn, 1, EXCERPT_CHARS // PART_CHARS)["part"])
+    return F.array_join(F.transform(parts, lambda i: F.substring(text, i * PART_CHARS + 1, F.lit(PART_CHARS))), "")
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     pieces = [text[i : i + 2000] for text in samples for i in range(0, len(text), 2000)]
     try:
@@ -96,7 +104,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     calibrating = known.where("draw % 2 <> 0").orderBy("draw").limit(CALIBRATION_ROWS)
 
     text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    excerpts = text.join(F.broadcast(samples[0].unionByName(samples[1])), "id").select("id", "label", F.substring("text", 1, EXCERPT_CHARS).alias("text"))
+    excerpts = text.join(F.broadcast(samples[0].unionByName(samples[1])), "id").select("id", "label", excerpt(F.col("text"), F.col("id")).alias("text"))
     taught = sorted((row.id, row.label, (row.text or "").encode()) for row in excerpts.toLocalIterator())
     dictionaries = tuple(_dictionary([text for _, label, text in taught if label == wanted]) for wanted in (0, 1))
 

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from ledgerlane.llm.mixing import mixed_documents, mixture, words_taken
 from ledgerlane.llm.packing import packed_pieces, packed_sequences
-from ledgerlane.llm.quality import quality_scores, without_low_quality
+from ledgerlane.llm.quality import excerpt, quality_scores, without_low_quality
 from ledgerlane.llm.sharding import document_shards
 
 RANKS, REFERENCE = (os.path.join(os.environ.get("TOKENIZER_DIR", ""), f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
@@ -106,6 +106,15 @@ def test_long_texts_are_judged_like_short_ones(spark):
     assert {row.doc_id: row.score >= 0.5 for row in scores} == {1000 + i: i % 2 == 1 for i in range(6)}
 
 
+def test_excerpts_come_from_the_whole_text(spark):
+    long = "".join(f"{i:07d} " for i in range(25_000))
+    rows = spark.createDataFrame([(1, long), (2, long[:19_001]), (3, ""), (4, None)], "id long, text string")
+    got = {row.id: row.part for row in rows.select("id", excerpt(F.col("text"), F.col("id")).alias("part")).collect()}
+    places = [int(word) for word in got[1].split()]
+    assert len(got[1]) == 20_000 and places == sorted(set(places)) and places[-1] > 12_500
+    assert got[2] == long[:19_001] and not got[3] and not got[4]
+
+
 def test_shards_have_equal_bytes_and_keep_equal_texts_together(docs, texts, no_docs):
     small = docs.where("doc_id <> 406")
     rows = document_shards(small, 5).collect()
