@@ -39,7 +39,8 @@ agpl-3 | agpl | (?:gnu )?agpl(?: (?:version |v)?3(?: 0)?)?
 gfdl | documentation | gnu free documentation license(?: (?:version |v)1 [123])?
 bsd-0 | 0bsd | 0bsd
 bsd-1 | bsd | (?:bsd 1 clause|1 clause bsd|one clause bsd)
-bsd-2 | bsd | (?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)
+bsd-2 | bsd | (?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)
+bsd-2 | freebsd | freebsd
 bsd-3 | bsd | (?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)
 bsd-4 | bsd | (?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd)
 isc | isc | isc
@@ -93,7 +94,8 @@ cc-by-nd | creative | creative commons attribution no ?deriv(?:ative)?s(?: [1234
 cc-by-nc | creative | creative commons attribution non ?commercial(?: [1234] 0)?(?: international)?
 cc-by-nc-sa | creative | creative commons attribution non ?commercial share ?alike(?: [1234] 0)?(?: international)?
 cc-by-nc-nd | creative | creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1234] 0)?(?: international)?
-openrail | openrail | (?:creativeml |bigscience )?open ?rail(?: m)?
+openrail | openrail | (?:creativeml |bigscience )?openrail(?: m)?
+openrail | rail | (?:creativeml |bigscience )?open rail(?: m)?
 """
 #: Priority (0 is strongest), certainty, and pattern around a licence's name.
 FORMS = [
