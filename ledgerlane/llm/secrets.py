@@ -22,8 +22,8 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]+", lambda match: F.length(match) >= 20),
     ("hex", r"[0-9a-f]{24,}", lambda match: F.lit(True)),
 ]
-#: Tokens that the models judge: letters and digits mixed, not part of a longer word.
-TOKEN = r"(?<![\p{L}\p{N}+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}(?![\p{L}\p{N}+/_-])"
+#: Tokens that the models judge: with a letter, not part of a longer word. Random keys may lack digits.
+TOKEN = r"(?<![\p{L}\p{N}+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}(?![\p{L}\p{N}+/_-])"
 CHARACTERS = 128
 #: Mean log-likelihood ratio per character pair from which a token counts as random.
 LEAST_RATIO = 0.5
