@@ -18,6 +18,7 @@ from ledgerlane.llm.near_copies import near_copies
 from ledgerlane.llm.packing import packed_sequences
 from ledgerlane.llm.quality import quality_scores
 from ledgerlane.llm.repeated_passages import without_repeated_passages
+from ledgerlane.llm.resampling import resembling_documents
 from ledgerlane.llm.secrets import labelled_samples, secret_spans, trained_ratios
 from ledgerlane.llm.sharding import document_shards
 
@@ -108,3 +109,8 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return rows.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts, with every document's score."""
+    return resembling_documents(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
