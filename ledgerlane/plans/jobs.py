@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -383,20 +384,30 @@ def backfill_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _current_after(load: Callable[[], object], spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """Run a load and return the table current afterwards: the new one, or the stored one if the load was refused."""
+    try:
+        load()
+    except checks.LoadValidationError as refused:
+        log.error("load refused, the stored table stays current: %s", refused)
+    current = publish.read_current(spark, root)
+    return (stored if current is None else current).select(*FACT_COLUMNS)
+
+
 def backfill_csv_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
-    root = scratch_path(spark, "sales_fact")
+    """The table after loading the backfill exports; a load that breaks a constraint changes nothing."""
+    root, stored = scratch_path(spark, "sales_fact"), _fact(spark, data_dir)
     records = _well_formed(_records(spark, data_dir))
-    loads.backfill_csv_load(records, _files(spark, data_dir, "backfill"), _fact(spark, data_dir), root, ts or _now())
-    return publish.read_current(spark, root).select(*FACT_COLUMNS)
+    files = _files(spark, data_dir, "backfill")
+    return _current_after(lambda: loads.backfill_csv_load(records, files, stored, root, ts or _now()), spark, root, stored)
 
 
 def full_history_load(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
-    root = scratch_path(spark, "sales_fact")
+    """The table after loading every delivered file; a load that breaks a constraint changes nothing."""
+    root, stored = scratch_path(spark, "sales_fact"), _fact(spark, data_dir)
     records = _well_formed(_records(spark, data_dir))
-    loads.full_history_load(
-        tables.read_feed(spark, data_dir), records, _files(spark, data_dir), _fact(spark, data_dir), root, ts or _now()
-    )
-    return publish.read_current(spark, root).select(*FACT_COLUMNS)
+    feed, files = tables.read_feed(spark, data_dir), _files(spark, data_dir)
+    return _current_after(lambda: loads.full_history_load(feed, records, files, stored, root, ts or _now()), spark, root, stored)
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
