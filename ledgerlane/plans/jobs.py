@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.operators import analysis, checks, clean, dashboard, history, upsert, views
-from ledgerlane.plans import catalog, loads, publish
+from ledgerlane.plans import catalog, loads, publish, shared_files
 from ledgerlane.schema import FACT_COLUMNS, FEED_COLUMNS
 from ledgerlane.session import scratch_path
 from ledgerlane.sources import csv_files, csv_text, tables
@@ -309,11 +309,10 @@ def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str, ts: dt.datetime | None = None) -> DataFrame:
-    """Publish the loaded table as a new version and return what readers see."""
+    """Load the feed onto a published table; return what readers see of the new version."""
     root = scratch_path(spark, "sales_fact")
-    first = _fact(spark, data_dir)
-    publish.publish_snapshot(first, root, "00000000T000000000000")
-    return batch_sales_load(spark, data_dir, ts, root)
+    loads.load_into_table(_ordered_feed(spark, data_dir), root, ts or _now(), _fact(spark, data_dir))
+    return shared_files.read_table(spark, root).select(*FACT_COLUMNS)
 
 
 def partitioned_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
