@@ -97,13 +97,32 @@ cc-by-nc-nd | creative | creative commons attribution non ?commercial no ?deriv(
 openrail | openrail | (?:creativeml |bigscience )?openrail(?: m)?
 openrail | rail | (?:creativeml |bigscience )?open rail(?: m)?
 """
+#: Label, keyword and pattern of sentences from the licences themselves, of file headers and titles.
+SIGNATURES = """
+mit | obtaining | permission is hereby granted free of charge to any person obtaining a copy of this software
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3 | endorse | nor the names of (?:its|the) contributors may be used to endorse or promote products
+isc | fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+gpl-2 | gnu | gnu general public license as published by the free software foundation either version 2
+gpl-3 | gnu | gnu general public license as published by the free software foundation either version 3
+gpl-1 | gnu | gnu general public license version 1
+gpl-2 | gnu | gnu general public license version 2
+gpl-3 | gnu | gnu general public license version 3
+lgpl-2.1 | lesser | gnu lesser general public license version 2 1
+lgpl-3 | lesser | gnu lesser general public license version 3
+agpl-3 | affero | gnu affero general public license version 3
+mpl-2 | mozilla | mozilla public license(?: version| v)? 2 0
+epl-2 | eclipse | eclipse public license(?: version| v)? 2 0
+"""
+#: Everyday words: their licences are only found in "under the ... license" or in a tag.
+EVERYDAY = ("ruby", "curl")
 #: Priority (0 is strongest), certainty, and pattern around a licence's name.
 FORMS = [
     (1, 0.95, r"spdx license identifier {}(?: only| or later)?"),
     (2, 0.9, r"(?:licen[cs]ed|released|distributed|published|available|provided|covered) under (?:the )?(?:terms of the )?{}(?: licen[cs]e)?(?: version [0-9]+(?: 0)?)?"),
     (3, 0.7, r"{} licen[cs]e(?: version [0-9]+(?: 0)?)?"),
 ]
-DETECTION = "struct<start: int, back: int, priority: int, label: string, certainty: double>"
+DETECTION = "struct<start: int, back: int, priority: int, label: string, certainty: double, word: int>"
 
 
 def rules() -> list[tuple[str, str, str, int, float]]:
@@ -111,7 +130,10 @@ def rules() -> list[tuple[str, str, str, int, float]]:
     found = [(label, phrase.split()[-2], phrase, 0, 1.0) for phrase, label in PHRASES.items()]
     for line in LICENSES.strip().splitlines():
         label, keyword, name = line.split(" | ")
-        found += [(label, keyword, form.format(f"(?:{name})"), priority, certainty) for priority, certainty, form in FORMS]
+        found += [(label, keyword, form.format(f"(?:{name})"), priority, certainty) for priority, certainty, form in FORMS if priority < 3 or label not in EVERYDAY]
+    for line in SIGNATURES.strip().splitlines():
+        label, keyword, pattern = line.split(" | ")
+        found.append((label, keyword, pattern, 2, 0.9))
     found.append(("all-rights-reserved", "reserved", "all rights reserved", 3, 0.5))
     return sorted(found, key=lambda rule: rule[3])
 
@@ -167,16 +189,14 @@ def license_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def detected(rule: Column) -> Column:
         return F.transform(
-            places(F.col("words"), rule["pattern"]),
-            lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["certainty"].alias("certainty")),
+            places(F.col("words"), rule["pattern"], " "),
+            lambda s: F.struct(
+                s["start"].alias("start"), (-s["end"]).alias("back"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["certainty"].alias("certainty"), (s["before"] - 1).alias("word")
+            ),
         )
 
-    def word_at(start: Column) -> Column:
-        before = F.substring(F.col("words"), F.lit(1), start)
-        return (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1).cast("long")
-
     found = F.when(F.size("present") > 0, F.flatten(F.transform(tried, detected))).otherwise(F.array().cast(f"array<{DETECTION}>"))
     rows = rows.select(id_col, "n_words", "words", found.alias("found"))
-    phrases = F.transform(F.filter("found", lambda d: d["priority"] == 0), lambda d: F.struct(d["label"].alias("label"), word_at(d["start"]).alias("word")))
+    phrases = F.transform(F.filter("found", lambda d: d["priority"] == 0), lambda d: F.struct(d["label"].alias("label"), d["word"].cast("long").alias("word")))
     kept = F.transform(_resolved(F.col("found")), lambda d: F.struct(d["start"].alias("start"), (-d["back"]).alias("end"), d["label"].alias("label"), d["certainty"].alias("certainty")))
     return rows.select(id_col, "n_words", phrases.alias("phrases"), kept.alias("detections"))

@@ -100,7 +100,7 @@ def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of passwords, keys and random strings in each document."""
     docs = documents(spark, sf_dir)
-    rows = secret_spans(docs, trained_ratios(labelled_samples(docs, "doc_id", "text")))
+    rows = secret_spans(docs, trained_ratios(labelled_samples(docs)))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.spans import places
+from ledgerlane.llm.spans import apart_from, places
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, and what the match must fulfil.
@@ -27,30 +27,31 @@ TOKEN = r"(?<![\p{L}\p{N}+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}(?![\p{
 CHARACTERS = 128
 #: Mean log-likelihood ratio per character pair from which a token counts as random.
 LEAST_RATIO = 0.5
-#: Documents whose words teach the model of ordinary strings.
-SAMPLE_DOCUMENTS = 5000
+#: Random strings that teach the model of keys; the model of ordinary strings learns from all documents.
+RANDOM_STRINGS = 20_000
 
 
-def labelled_samples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(``token``, ``random``): words of a bounded sample of documents, and encoded digests.
+def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(``token``, ``random``, ``count``): the words of all documents, and encoded digests.
 
-    Known secrets are cut out of the texts first. The digests are written as
-    hexadecimal numbers and in base 64, as keys are.
+    Known secrets are cut out of the texts first, and words are counted where they lie. The
+    digests are written as hexadecimal numbers and in base 64, as keys are.
     """
-    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS)
-    clean = F.col("text")
+    clean = F.col(text_col)
     for _, pattern, _ in FORMS:
         clean = F.regexp_replace(clean, pattern, " ")
-    words = chosen.select(F.explode(F.regexp_extract_all(clean, F.lit(r"[A-Za-z0-9+/_-]{4,}"), F.lit(0))).alias("token"), F.lit(False).alias("random"))
-    digest = F.sha2(F.concat_ws(":", F.lit("sample"), F.col("id").cast("string")), 256)
+    words = docs.select(F.explode(F.regexp_extract_all(clean, F.lit(r"[A-Za-z0-9+/_-]{4,}"), F.lit(0))).alias("token")).groupBy("token").agg(F.count("*").alias("count"))
+    digest = F.sha2(F.concat(F.lit("sample:"), F.col("id").cast("string")), 256)
     codes = F.array(digest, F.upper(digest), F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))
-    return words.unionByName(chosen.select(F.explode(codes).alias("token"), F.lit(True).alias("random")))
+    random = docs.sparkSession.range(RANDOM_STRINGS).select(F.explode(codes).alias("token"), F.lit(True).alias("random"), F.lit(1).cast("long").alias("count"))
+    return words.select("token", F.lit(False).alias("random"), "count").unionByName(random)
 
 
 def trained_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of each character pair, random against ordinary; add-one smoothing."""
-    pairs = samples.where("length(token) > 1").select("random", F.explode(F.expr("transform(sequence(1, length(token) - 1), i -> substring(token, i, 2))")).alias("pair"))
-    counts = {(row.random, row.pair): row["count"] for row in pairs.groupBy("random", "pair").count().where(r"pair rlike '^[\\x00-\\x7F]+$'").collect()}
+    pairs_in = F.expr("transform(sequence(1, length(token) - 1), i -> substring(token, i, 2))")
+    pairs = samples.where("length(token) > 1").select("random", "count", F.explode(pairs_in).alias("pair")).where(r"pair rlike '^[\\x00-\\x7F]+$'")
+    counts = {(row.random, row.pair): row["n"] for row in pairs.groupBy("random", "pair").agg(F.sum("count").alias("n")).collect()}
     firsts: dict[tuple, int] = {}
     for (random, pair), count in counts.items():
         firsts[random, pair[0]] = firsts.get((random, pair[0]), 0) + count
@@ -92,6 +93,5 @@ def secret_spans(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col), text.alias("_text"))
     known = [kind_spans(i, kind, fulfilling(places(F.col("_text"), F.lit(pattern)), test)) for i, (kind, pattern, test) in enumerate(FORMS)]
     rows = rows.select(id_col, F.concat(*known).alias("known"), places(F.col("_text"), F.lit(TOKEN)).alias("tokens"))
-    new = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    random = F.filter(new, lambda t: likelihood_ratio(t["text"], ratios) >= LEAST_RATIO)
+    random = F.filter(apart_from(F.col("tokens"), F.col("known")), lambda t: likelihood_ratio(t["text"], ratios) >= LEAST_RATIO)
     return rows.select(id_col, F.array_sort(F.concat("known", kind_spans(len(FORMS), "random", random))).alias("spans"))
