@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlane.operators import checks, clean, upsert
-from ledgerlane.plans import loads, publish
+from ledgerlane.plans import jobs, loads, publish
 from ledgerlane.schema import DATA_COLUMNS, FACT_COLUMNS, VALUE_COLUMNS
 from ledgerlane.session import scratch_path
 from ledgerlane.sources import csv_files, tables
@@ -270,3 +270,11 @@ def test_merge_into_needs_a_merge_capable_table(spark):
     source = fact_rows(spark, [{"quantity": 3}]).drop("loaded_at")
     with pytest.raises(Exception, match="MERGE INTO"):
         upsert.merge_into_table(source, "plain_fact_view", T2)
+
+
+def test_refused_backfill_returns_the_stored_table_and_names_the_rule(spark, small_dir, caplog):
+    # Two backfill records at this scale have product names beyond the limit of 255 characters.
+    folder = small_dir.replace("sf0.001", "sf0.1")
+    got, want = jobs.backfill_csv_load(spark, folder), fact_of(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert any("product_name max_length: 2" in record.getMessage() for record in caplog.records)
