@@ -124,7 +124,8 @@ def neighbour_counts(queries: DataFrame, index: DataFrame, id_col: str, radius:
 
     high, low = F.col("high").bitwiseXOR(F.col("q_high")), F.col("low").bitwiseXOR(F.col("q_low"))
     finds = [F.when(F.bit_count(high.bitwiseAND(h)) + F.bit_count(low.bitwiseAND(l)) <= FLIPS, t) for t, (_, h, l) in enumerate(tables)]
-    pairs = stocked.join(probes, "key").where(F.bit_count(high) + F.bit_count(low) <= radius).where(F.col("table") == F.coalesce(*finds))
+    # Spark judges the probes by the few queries they come from and would broadcast them all.
+    pairs = stocked.join(probes.hint("merge"), "key").where(F.bit_count(high) + F.bit_count(low) <= radius).where(F.col("table") == F.coalesce(*finds))
     found = pairs.groupBy("q_high", "q_low").agg(F.sum("rows").alias("n_near"))
     return queries.join(found, (F.col("high") == F.col("q_high")) & (F.col("low") == F.col("q_low"))).select(id_col, "n_near")
 
