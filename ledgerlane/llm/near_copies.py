@@ -7,9 +7,10 @@ sorted by path form the tree: nodes branch until they are small, and small nodes
 are compared exhaustively on one-bit minwise sketches. Pairs that look similar
 are confirmed on their full sets.
 
-A group of n near copies would give n^2 pairs. Therefore the trees are read twice:
-first each document proposes only its best partners, then all similar pairs that
-the confirmed links have left in different groups.
+A group of n near copies would give n^2 pairs. Therefore there are two passes:
+first each document proposes only its best partners, then new trees, by other hash
+functions, propose all similar pairs that the confirmed links have left in different
+groups.
 """
 
 from __future__ import annotations
@@ -62,7 +63,8 @@ def _sketcher(shingle_words: int, functions: int) -> Callable:
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 least = _minwise(shingles, functions)
-                paths.append(least[: TREES * DEPTH].astype(">u4").tobytes())
+                # The last functions: the two passes have different numbers of them, so each grows trees of its own.
+                paths.append(least[-TREES * DEPTH :].astype(">u4").tobytes())
                 bits.append(np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes())
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(paths, pa.binary()), pa.array(bits, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_key", "paths", "bits"])
@@ -145,21 +147,19 @@ def _candidates(sketches: DataFrame, floor: float, first_pass: bool) -> DataFram
 
 
 def _shingle_sets(shingle_words: int) -> Callable:
-    """Full shingle sets as 32-bit hashes: two sets of 1000 share one by chance once in 4000 pairs."""
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             found = [shingle_hashes(hashes.of(text.lower().split()), shingle_words) for text in texts(batch.column(1))]
-            halves = [(shingles >> np.uint64(32)).astype(np.uint32).view(np.int32) for shingles in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(halves, pa.list_(pa.int32()))], ["id", "shingles"])
+            signed = [shingles.view(np.int64) for shingles in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed, pa.list_(pa.int64()))], ["id", "shingles"])
 
     return sets
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, compared in integers."""
-    sets = suspects.mapInArrow(_shingle_sets(shingle_words), "id long, shingles array<int>")
+    sets = suspects.mapInArrow(_shingle_sets(shingle_words), "id long, shingles array<long>")
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))

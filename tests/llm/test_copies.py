@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -83,3 +84,19 @@ def test_repeated_passages_match_plain_windows(docs, texts):
 def test_empty_tables(no_docs):
     for operator in (exact_copies, near_copies, without_repeated_passages, without_copies, without_near_copies):
         assert operator(no_docs).count() == 0
+
+
+def test_pairs_just_above_the_threshold_are_found_among_common_boilerplate(spark):
+    draw = random.Random(9)
+    common = " ".join(f"common{i}" for i in range(300))
+    rows = []
+    for i in range(800):
+        own = [f"w{draw.randrange(100_000)}" for _ in range(60)]
+        edited = own[:24] + [f"w{draw.randrange(100_000)}" for _ in range(36)]
+        rows += [(2 * i, f"{common} {' '.join(own)}"), (2 * i + 1, f"{common} {' '.join(edited)}")]
+    first, second = (shingles(text, 2) for _, text in rows[:2])
+    assert 0.80 <= len(first & second) / len(first | second) < 0.83
+    got = {row.doc_id: row.component_id for row in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()}
+    assert all(group in (i, i - i % 2) for i, group in got.items())
+    found = sum(got[2 * i + 1] == 2 * i for i in range(800))
+    assert found >= 0.98 * 800, found
